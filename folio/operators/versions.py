@@ -74,10 +74,17 @@ def silver_table(entity: str, raw: DataFrame, processed_at: Column | None = None
     return _with_processing_time(silver, raw, processed_at, silver_columns(entity))
 
 
-def current_table(entity: str, raw: DataFrame) -> DataFrame:
-    """Latest cleaned version of every non-null id across all landing dates."""
+def current_table(
+    entity: str, raw: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Latest cleaned version of every non-null id across all landing dates.
+
+    ``columns`` limits the result (and so what travels through the shuffle) to
+    the columns a caller needs; the key is always included.
+    """
     key = KEY_OF[entity]
     cleaned = CLEANERS[entity](raw).where(F.col(key).isNotNull())
     if entity == "genres":
         return cleaned.groupBy(key).agg(F.min("name").alias("name"))
-    return latest_version(cleaned, [key], COLUMNS_OF[entity])
+    wanted = list(COLUMNS_OF[entity]) if columns is None else [key] + [c for c in columns if c != key]
+    return latest_version(cleaned, [key], wanted)

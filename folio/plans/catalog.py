@@ -17,9 +17,12 @@ from folio.plans.session import use_utc
 from folio.sources.tables import read_records
 
 
-def current(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def current(
+    spark: SparkSession, root: str, entity: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Current rows of one entity, optionally only some columns (plus the key)."""
     use_utc(spark)
-    return current_table(entity, read_records(spark, root, entity))
+    return current_table(entity, read_records(spark, root, entity), columns)
 
 
 def current_books(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +56,9 @@ def lookup_books_by_id(
     """
     use_utc(spark)
     raw = read_records(spark, root, "books").where(F.col("id").isin(list(dict.fromkeys(ids))))
-    return current_table("books", raw).select(
-        "book_id", "title", "author_names", "average_rating", "ratings_count",
-        "publication_year", "language_code", "ingestion_timestamp",
-    )
+    cols = ["book_id", "title", "author_names", "average_rating", "ratings_count",
+            "publication_year", "language_code", "ingestion_timestamp"]
+    return current_table("books", raw, cols)
 
 
 def lookup_reviews_by_book(
@@ -68,11 +70,10 @@ def lookup_reviews_by_book(
     versions are chosen over all reviews first and then filtered; a popular book
     simply yields many rows, spread over the review-id partitions.
     """
-    reviews = current_reviews(spark, root)
-    return reviews.where(F.col("book_id").isin(list(dict.fromkeys(ids)))).select(
-        "review_id", "book_id", "user_id", "rating", "review_text", "review_length",
-        "created_at", "likes_count",
-    )
+    cols = ["review_id", "book_id", "user_id", "rating", "review_text", "review_length",
+            "created_at", "likes_count"]
+    reviews = current(spark, root, "reviews", cols)
+    return reviews.where(F.col("book_id").isin(list(dict.fromkeys(ids))))
 
 
 # Reference SQL (DuckDB).  The record tables are registered as views under their

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import dashboard as ops
-from folio.plans.catalog import CURRENT_BOOKS_CTE, CURRENT_REVIEWS_CTE, current
+from folio.plans.catalog import CURRENT_AUTHORS_CTE, CURRENT_BOOKS_CTE, CURRENT_REVIEWS_CTE, current
 
 
 def _books(spark, root, *cols):
@@ -330,3 +330,8 @@ SELECT b.book_id, count(r.review_id) AS reviews, count(r.rating) AS rated_review
   CASE WHEN count(r.review_id) > 0 THEN count(*) FILTER (WHERE r.has_text) / count(r.review_id) END AS text_share,
   any_value(b.average_rating) - avg(r.rating) AS rating_gap
 FROM current_books b LEFT JOIN current_reviews r ON r.book_id = b.book_id GROUP BY b.book_id"""
+
+POPULAR_AUTHORS_FEED_SQL = f"""WITH {CURRENT_AUTHORS_CTE}
+SELECT row_number() OVER (ORDER BY ratings_count DESC NULLS LAST, author_id) AS position,
+  author_id, name, ratings_count, works_count
+FROM current_authors ORDER BY ratings_count DESC NULLS LAST, author_id LIMIT 50"""

@@ -78,16 +78,43 @@ def _signatures(planes: np.ndarray, id_col: str):
     return sign
 
 
+def _bucket_top_k(k: int):
+    """Per bucket: each member's ``k`` most similar other members, by one matrix product."""
+
+    def top_k(pdf):
+        n = len(pdf)
+        if n < 2:
+            return pd.DataFrame({"book_id": pd.Series([], dtype=object),
+                                 "neighbour_id": pd.Series([], dtype=object),
+                                 "similarity": pd.Series([], dtype="float64")})
+        ids = pdf["book_id"].to_numpy()
+        u = np.stack(pdf["u"].to_numpy())
+        sims = u @ u.T
+        np.fill_diagonal(sims, -np.inf)
+        kk = min(k, n - 1)
+        cols = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
+        rows = np.repeat(np.arange(n), kk)
+        cols = cols.ravel()
+        return pd.DataFrame({"book_id": pd.Series(ids[rows], dtype=object),
+                             "neighbour_id": pd.Series(ids[cols], dtype=object),
+                             "similarity": pd.Series(sims[rows, cols], dtype="float64")})
+
+    return top_k
+
+
 def book_neighbours(
-    vectors: DataFrame, k: int = 5, tables: int = 24, bucket_target: int = 24,
-    split_factor: int = 8, seed: int = 17,
+    vectors: DataFrame, k: int = 5, tables: int | None = None, bucket_target: int = 48,
+    split_factor: int = 4, seed: int = 17,
 ) -> DataFrame:
     """Approximate ``k`` nearest other books of every book: ``book_id, rank, neighbour_id, similarity``.
 
-    ``tables`` independent hash tables; the number of hyperplanes per table is
-    chosen from the number of books so that buckets hold about
-    ``bucket_target`` books.  A bucket holding more than ``split_factor`` times
-    that is split again by its members' next hyperplanes.
+    The number of hyperplanes per table is chosen from the number of books so
+    that buckets hold about ``bucket_target`` books; more hyperplanes make a
+    near pair less likely to share a bucket, so by default the number of
+    independent ``tables`` grows with them (two per hyperplane, at least 12).  A bucket holding more than ``split_factor`` times
+    that is split again by its members' next hyperplanes.  Each bucket is scored
+    with one matrix product in its task and yields only every member's ``k``
+    best candidates, so no pair list is shuffled.
     """
     u = unit_vectors(vectors, "book_id")
     count, dim = u.select(F.count(F.lit(1)), F.max(F.size("u"))).first()
@@ -95,29 +122,26 @@ def book_neighbours(
         return u.sparkSession.createDataFrame(
             [], "book_id string, rank int, neighbour_id string, similarity double")
     base_bits = max(1, math.ceil(math.log2(max(count / bucket_target, 2))))
-    extra_bits = max(1, math.ceil(math.log2(split_factor)))
+    extra_bits = max(1, math.ceil(math.log2(split_factor)) + 1)
+    if tables is None:
+        tables = max(12, 2 * base_bits)
     planes = _hyperplanes(int(dim), tables, base_bits + extra_bits, seed)
     signed = u.mapInPandas(_signatures(planes, "book_id"),
                            "book_id string, u array<double>, codes array<bigint>")
     keyed = signed.select("book_id", "u", F.posexplode("codes").alias("tbl", "code_long"))
-    short = F.col("code_long").bitwiseAND(F.lit((1 << base_bits) - 1))
-    keyed = keyed.withColumn("code", short)
+    keyed = keyed.withColumn("code", F.col("code_long").bitwiseAND(F.lit((1 << base_bits) - 1)))
     sizes = keyed.groupBy("tbl", "code").agg(F.count(F.lit(1)).alias("size"))
-    big = sizes.where(F.col("size") > bucket_target * split_factor).select("tbl", "code",
-                                                                           F.lit(True).alias("big"))
+    big = sizes.where(F.col("size") > bucket_target * split_factor).select(
+        "tbl", "code", F.lit(True).alias("big"))
     bucketed = keyed.join(big, ["tbl", "code"], "left").select(
         "book_id", "u", "tbl",
         F.when(F.col("big"), F.col("code_long")).otherwise(F.col("code")).alias("bucket"),
         F.coalesce("big", F.lit(False)).alias("level"),
     )
-    a = bucketed.select("book_id", F.col("u").alias("ua"), "tbl", "bucket", "level")
-    b = bucketed.select(F.col("book_id").alias("neighbour_id"), F.col("u").alias("ub"),
-                        "tbl", "bucket", "level")
-    pairs = a.join(b, ["tbl", "bucket", "level"]).where(F.col("book_id") != F.col("neighbour_id"))
-    # A pair met in several tables is scored once per meeting; keep one.
-    scored = pairs.select(
-        "book_id", "neighbour_id", dot(F.col("ua"), F.col("ub")).alias("similarity")
-    ).groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    candidates = bucketed.groupBy("tbl", "bucket", "level").applyInPandas(
+        _bucket_top_k(k), "book_id string, neighbour_id string, similarity double")
+    # A pair found in several tables carries the same exact cosine; keep one.
+    scored = candidates.groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     w = Window.partitionBy("book_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("book_id", F.col("rank").cast("int"), "neighbour_id", "similarity")

@@ -159,17 +159,14 @@ def daily_reviews(reviews: DataFrame, n: int = 30) -> DataFrame:
     return per_day.orderBy(F.col("review_date").desc()).limit(n)
 
 
-def popular_books(books: DataFrame, limit: int | None = 1000) -> DataFrame:
+def popular_books(books: DataFrame, limit: int = 1000) -> DataFrame:
     """Rated books by ``ratings_count`` (desc, nulls last) then ``book_id``; ranked."""
     order = [F.col("ratings_count").desc_nulls_last(), F.col("book_id").asc()]
     rated = books.where(F.col("average_rating").isNotNull()).select(
         "book_id", "title", "average_rating", "ratings_count", "text_reviews_count",
         "publication_year", "language_code", "author_names", "num_pages",
     )
-    if limit is None:
-        ranked = numbered(rated, "rank", *order)
-    else:
-        ranked = numbered(rated.orderBy(*order).limit(limit), "rank", *order)
+    ranked = numbered(rated.orderBy(*order).limit(limit), "rank", *order)
     return ranked.select(F.col("rank").cast("int"), *rated.columns)
 
 

@@ -177,7 +177,7 @@ CURRENT_BOOKS_SQL = f"WITH {CURRENT_BOOKS_CTE} SELECT * FROM current_books"
 CURRENT_AUTHORS_SQL = f"WITH {CURRENT_AUTHORS_CTE} SELECT * FROM current_authors"
 CURRENT_REVIEWS_SQL = f"WITH {CURRENT_REVIEWS_CTE} SELECT * FROM current_reviews"
 
-_PROCESSED = "max(landed_at) OVER (PARTITION BY ingestion_date) AS processing_timestamp"
+_PROCESSED = "timezone('UTC', max(landed_at) OVER (PARTITION BY ingestion_date)) AS processing_timestamp"
 
 SILVER_BOOKS_SQL = f"""
 SELECT {_BOOK_OUT}, processing_timestamp, is_valid_isbn FROM (
@@ -197,7 +197,7 @@ QUALIFY row_number() OVER (PARTITION BY ingestion_date, review_id ORDER BY {_ORD
 SILVER_GENRES_SQL = """
 SELECT id AS genre_id, min(trim(name, ' ')) AS name, ingestion_date,
   any_value(processing_timestamp) AS processing_timestamp
-FROM (SELECT *, max(landed_at) OVER (PARTITION BY ingestion_date) AS processing_timestamp FROM genre_records)
+FROM (SELECT *, timezone('UTC', max(landed_at) OVER (PARTITION BY ingestion_date)) AS processing_timestamp FROM genre_records)
 GROUP BY id, ingestion_date"""
 
 LOOKUP_BOOKS_BY_ID_SQL = f"""WITH {CURRENT_BOOKS_CTE}

@@ -75,7 +75,7 @@ def daily_reviews(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     return ops.daily_reviews(_reviews(spark, root, "created_at"), n)
 
 
-def popular_books(spark: SparkSession, root: str, limit: int | None = 1000) -> DataFrame:
+def popular_books(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
     """The dashboard's book extract: most-rated books that carry a rating."""
     return ops.popular_books(_books(spark, root), limit)
 

@@ -185,7 +185,7 @@ _TS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$'"
 INGESTION_HEALTH_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{e}' AS entity, ingestion_date, count(*) AS rows,
   max(CASE WHEN regexp_matches(ingestion_timestamp, {_TS}) THEN TRY_CAST(regexp_replace(ingestion_timestamp, 'Z$', '') AS TIMESTAMP) END) AS latest_ingestion,
-  max(landed_at) AS last_landed,
+  timezone('UTC', max(landed_at)) AS last_landed,
   avg(CASE WHEN id IS NOT NULL AND regexp_matches(ingestion_timestamp, {_TS})
             AND TRY_CAST(regexp_replace(ingestion_timestamp, 'Z$', '') AS TIMESTAMP) IS NOT NULL THEN 1.0 ELSE 0.0 END) AS quality_score
 FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
@@ -206,6 +206,9 @@ RECORD_COUNTS_SQL = "\nUNION ALL\n".join(
 
 _TSO = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$'"
 
+_ZONED = ("CASE WHEN regexp_matches(ingestion_timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') "
+          "THEN ingestion_timestamp ELSE ingestion_timestamp || '+00:00' END")
+
 FRESHNESS_CHECK_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{e}' AS entity, count(*) > 0 AND count(reason) = 0 AS fresh,
   min({{'f': source_file, 'p': record_pos, 'r': reason}}) FILTER (WHERE reason IS NOT NULL).r AS reason,
@@ -214,8 +217,8 @@ FRESHNESS_CHECK_SQL = "\nUNION ALL\n".join(
   count(reason) AS offenders
 FROM (SELECT source_file, record_pos,
   CASE WHEN ingestion_timestamp IS NULL THEN 'missing'
-       WHEN NOT regexp_matches(ingestion_timestamp, {_TSO}) OR TRY_CAST(ingestion_timestamp AS TIMESTAMPTZ) IS NULL THEN 'unparseable'
-       WHEN TRY_CAST(ingestion_timestamp AS TIMESTAMPTZ) < TIMESTAMPTZ '2024-03-31 00:00:00+00' THEN 'stale' END AS reason
+       WHEN NOT regexp_matches(ingestion_timestamp, {_TSO}) OR TRY_CAST({_ZONED} AS TIMESTAMPTZ) IS NULL THEN 'unparseable'
+       WHEN TRY_CAST({_ZONED} AS TIMESTAMPTZ) < TIMESTAMPTZ '2024-03-31 00:00:00+00' THEN 'stale' END AS reason
   FROM {RECORD_TABLES[e]})"""
     for e in ("books", "authors", "reviews")
 )

@@ -76,7 +76,7 @@ def lookup_reviews_by_book(
     return reviews.where(F.col("book_id").isin(list(dict.fromkeys(ids))))
 
 
-# Reference SQL (DuckDB).  The record tables are registered as views under their
+# Equivalent SQL (DuckDB).  The record tables are registered as views under their
 # own names.  Cleaning follows the same grammar as folio.functions.parsing.
 _NUM = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
 _TS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$'"
@@ -160,7 +160,7 @@ _REVIEW_OUT = (
     "likes_count, ingestion_timestamp, ingestion_date"
 )
 
-# Current tables as CTE bodies, reused by the reference SQL of other jobs.
+# Current tables as CTE bodies, reused by the equivalent SQL of other jobs.
 CURRENT_BOOKS_CTE = f"""current_books AS (
 SELECT {_BOOK_OUT}, is_valid_isbn FROM ({CLEAN_BOOKS_SQL}) WHERE book_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY {_ORDER}) = 1)"""

@@ -195,7 +195,7 @@ def book_review_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the record tables registered as views.
+# Equivalent SQL (DuckDB) over the record tables registered as views.
 _B = f"WITH {CURRENT_BOOKS_CTE}"
 _R = f"WITH {CURRENT_REVIEWS_CTE}"
 _BR = f"WITH {CURRENT_BOOKS_CTE}, {CURRENT_REVIEWS_CTE}"

@@ -148,7 +148,7 @@ def gold_star_schema(spark: SparkSession, root: str, gold_root: str | None = Non
     return out
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 DIM_BOOK_SQL = f"""WITH {CURRENT_BOOKS_CTE}
 SELECT book_id, title, isbn, publication_year, num_pages, language_code, description FROM current_books"""
 

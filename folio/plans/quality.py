@@ -110,7 +110,7 @@ def freshness_check(
     ])
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 _BOOK_COLS = (
     "book_id", "title", "isbn", "isbn13", "author_names", "author_ids", "average_rating",
     "ratings_count", "text_reviews_count", "publication_year", "publication_month",

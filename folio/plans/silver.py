@@ -93,7 +93,7 @@ FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
     for e in ENTITIES
 )
 
-# The silver tables' reference SQL lives with the cleaning SQL in the catalog module.
+# The silver tables' equivalent SQL lives with the cleaning SQL in the catalog module.
 SILVER_BOOKS_SQL = SILVER_BOOKS_SQL
 SILVER_AUTHORS_SQL = SILVER_AUTHORS_SQL
 SILVER_REVIEWS_SQL = SILVER_REVIEWS_SQL

@@ -95,7 +95,7 @@ def duck_rows(root: str, sql: str):
 
 
 def assert_same(df, root: str, sql: str, *, check_columns: bool = True):
-    """The Spark job's rows equal the reference SQL's rows, in any order."""
+    """The Spark job's rows equal the equivalent SQL's rows, in any order."""
     cols, expected = duck_rows(root, sql)
     if check_columns:
         assert df.columns == cols, (df.columns, cols)

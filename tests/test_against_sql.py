@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows, on the regular and odd tables."""
+"""Every job with equivalent SQL returns exactly the SQL's rows, on the regular and odd tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = _cases()
 
 @pytest.mark.parametrize("module,name", CASES)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, module, name, which):
+def test_matches_equivalent_sql(spark, data_dir, module, name, which):
     mod = importlib.import_module(f"folio.plans.{module}")
     root = f"{data_dir}/{which}"
     assert_same(getattr(mod, name)(spark, root), root, getattr(mod, name.upper() + "_SQL"))

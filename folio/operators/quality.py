@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from folio.functions import isbn as isbn_fn
 from folio.functions.parsing import utc_timestamp, utc_timestamp_with_offset
 from folio.operators.gold import book_author_ids
+from folio.operators.sizing import broadcast_if_small
 
 
 def isbn_audit(books: DataFrame) -> DataFrame:
@@ -57,12 +58,18 @@ def null_rates(df: DataFrame, threshold: float = 0.05) -> DataFrame:
 def orphan_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Reviews whose ``book_id`` is null or names no current book.
 
-    A sort-merge anti join; adaptive execution splits the partition of a very
-    popular book id across several tasks.
+    Reviews are first reduced to their distinct book ids (combined map-side, so
+    a very popular book is one row), those ids are anti-joined with the books,
+    and only then are the reviews of the missing ids picked out -- with a
+    broadcast when the missing ids are few, else a shuffled semi join.
     """
-    return reviews.select("review_id", "book_id").join(
-        books.select("book_id"), "book_id", "left_anti"
-    ).select("review_id", "book_id")
+    r = reviews.select("review_id", "book_id")
+    reviewed = r.where(F.col("book_id").isNotNull()).select("book_id").distinct()
+    missing = reviewed.join(books.select("book_id"), "book_id", "left_anti")
+    missing = broadcast_if_small(missing)
+    pointed = r.join(missing, "book_id", "left_semi")
+    unset = r.where(F.col("book_id").isNull())
+    return pointed.unionByName(unset).select("review_id", "book_id")
 
 
 def orphan_author_refs(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -179,3 +186,27 @@ def freshness(raw: DataFrame, now: dt.datetime, max_age_hours: int = 24) -> Data
         F.col("_first.record_pos").alias("first_pos"),
         "offenders",
     )
+
+
+def rating_drift(versions: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Books whose average rating moved by at least ``threshold`` between first and latest version.
+
+    ``versions`` are cleaned book records.  The first and latest versions are
+    found with ``min_by``/``max_by`` over the version order, so a book fetched
+    in a huge number of runs is combined map-side.
+    """
+    from folio.operators.clean import VERSION_ORDER
+
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    per_book = versions.where(F.col("book_id").isNotNull()).groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("average_rating", order).alias("first_rating"),
+        F.max_by("average_rating", order).alias("latest_rating"),
+        F.min("ingestion_timestamp").alias("first_seen"),
+        F.max("ingestion_timestamp").alias("last_seen"),
+    )
+    change = F.col("latest_rating") - F.col("first_rating")
+    return per_book.select(
+        "book_id", "versions", "first_rating", "latest_rating", change.alias("change"),
+        "first_seen", "last_seen",
+    ).where(F.abs(change) >= threshold)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import quality as ops
+from folio.operators.clean import clean_books
 from folio.plans.catalog import (
     CLEAN_BOOKS_SQL,
     CURRENT_AUTHORS_CTE,
@@ -55,6 +56,12 @@ def orphan_author_refs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rating_drift(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Books whose average rating moved by at least ``threshold`` across their versions."""
+    use_utc(spark)
+    return ops.rating_drift(clean_books(read_records(spark, root, "books")), threshold)
+
+
 def publication_date_rules(
     spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 4, 1)
 ) -> DataFrame:
@@ -222,3 +229,14 @@ FROM (SELECT source_file, record_pos,
   FROM {RECORD_TABLES[e]})"""
     for e in ("books", "authors", "reviews")
 )
+
+_ORDER = "ingestion_timestamp, landed_at, source_file, record_pos"
+
+RATING_DRIFT_SQL = f"""
+SELECT book_id, count(*) AS versions,
+  arg_min(average_rating, ({_ORDER.replace('ingestion_timestamp', 'coalesce(ingestion_timestamp, TIMESTAMP \'0001-01-01\')')})) AS first_rating,
+  arg_max(average_rating, ({_ORDER.replace('ingestion_timestamp', 'coalesce(ingestion_timestamp, TIMESTAMP \'0001-01-01\')')})) AS latest_rating,
+  latest_rating - first_rating AS change,
+  min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen
+FROM ({CLEAN_BOOKS_SQL}) WHERE book_id IS NOT NULL GROUP BY book_id
+HAVING abs(latest_rating - first_rating) >= 0.5"""

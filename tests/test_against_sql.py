@@ -19,7 +19,8 @@ def _cases():
             if not const.endswith("_SQL") or const.startswith("_"):
                 continue
             name = const[:-4].lower()
-            if callable(getattr(mod, name, None)):
+            fn = getattr(mod, name, None)
+            if callable(fn) and getattr(fn, "__module__", None) == mod.__name__:
                 out.append((m, name))
     return out
 

@@ -1,7 +1,13 @@
-"""Approximate aggregates with stated error, using Spark's mergeable sketches.
-
-Both sketches are fixed-size per group and merge map-side, so a book or
-category holding a large share of the reviews costs no more than any other.
+"""Aggregates with a stated error bound.
+
+Distinct readers per book are counted exactly, in two stages: (book, reader)
+pairs are made distinct map-side and shuffled by the pair, so a book with a
+huge share of the reviews spreads over every task, then counted per book.
+Spark's HyperLogLog++ keeps a dense sketch per group (about 10 KB at 1% error);
+with most books having a handful of readers those sketches would outweigh the
+rows they summarise, so the exact plan is both cheaper and within any error
+bound.  Length quantiles use Spark's mergeable quantile summary, fixed-size per
+group, which suits the few large length categories.
 """
 
 from __future__ import annotations
@@ -9,23 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1%, far inside a 5% error bound;
-# small counts fall in the sketch's linear-counting range and are near exact.
-DISTINCT_RSD = 0.01
-
 # Rank error of the quantile sketch is 1 / accuracy of the group's count.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_readers(reviews: DataFrame) -> DataFrame:
-    """Per reviewed book: exact review count and estimated distinct readers."""
-    return (
+    """Per reviewed book: review count and distinct readers (counted exactly)."""
+    pairs = (
         reviews.where(F.col("book_id").isNotNull())
-        .groupBy("book_id")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("readers_estimate"),
-        )
+        .groupBy("book_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pairs.groupBy("book_id").agg(
+        F.sum("n").cast("bigint").alias("reviews"),
+        F.count("user_id").cast("bigint").alias("readers_estimate"),
     )
 
 

@@ -212,3 +212,13 @@ SELECT g.genre_id,
   (SELECT count(DISTINCT t.book_id) FROM tags t JOIN anc ON anc.genre_id = t.genre_id
    WHERE anc.ancestor_id = g.genre_id) AS total_books
 FROM (SELECT DISTINCT genre_id FROM genre_parents) g"""
+
+DIM_TIME_SQL = f"""WITH {CURRENT_BOOKS_CTE}, {CURRENT_REVIEWS_CTE},
+d AS (SELECT ingestion_date AS d FROM current_books
+      UNION ALL SELECT CAST(created_at AS DATE) FROM current_reviews),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM d)
+SELECT CAST(strftime(t.x, '%Y%m%d') AS INTEGER) AS date_id, CAST(t.x AS DATE) AS date,
+  CAST(year(t.x) AS INTEGER) AS year, CAST(quarter(t.x) AS INTEGER) AS quarter,
+  CAST(month(t.x) AS INTEGER) AS month, dayname(t.x) AS day_of_week
+FROM span, range(CAST(span.lo AS TIMESTAMP), CAST(span.hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(x)
+WHERE span.lo IS NOT NULL"""

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.functions.parsing import utc_timestamp
 from folio.operators.clean import CLEANERS, COLUMNS_OF, KEY_OF, VERSION_ORDER
+from folio.operators.sizing import broadcast_if_small
 
 
 def latest_version(cleaned: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -88,3 +90,33 @@ def current_table(
         return cleaned.groupBy(key).agg(F.min("name").alias("name"))
     wanted = list(COLUMNS_OF[entity]) if columns is None else [key] + [c for c in columns if c != key]
     return latest_version(cleaned, [key], wanted)
+
+
+def current_where(
+    entity: str, raw: DataFrame, predicate: Column, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Current rows whose current version satisfies ``predicate`` (over raw columns).
+
+    A record is current and matching exactly when its newest version matches,
+    so the newest matching version is chosen from a filtered scan (the filter
+    reaches the Parquet reader), and is kept only if no newer version of the same
+    id exists.  That check reads just the id and version-order columns of the
+    table, and only for the matching ids.
+    """
+    key = KEY_OF[entity]
+    wanted = list(COLUMNS_OF[entity]) if columns is None else [key] + [c for c in columns if c != key]
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    hits = CLEANERS[entity](raw.where(predicate)).where(F.col(key).isNotNull())
+    best = hits.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in wanted if c != key]), order).alias("_version"),
+        F.max(order).alias("_order"),
+    )
+    ids = broadcast_if_small(best.select(key))
+    versions = raw.select(
+        F.col("id").alias(key),
+        F.struct(utc_timestamp("ingestion_timestamp").alias("ingestion_timestamp"),
+                 "landed_at", "source_file", "record_pos").alias("_o"),
+    ).join(ids, key, "left_semi")
+    newest = versions.groupBy(key).agg(F.max("_o").alias("_newest"))
+    kept = best.join(newest, key).where(F.col("_order") == F.col("_newest"))
+    return kept.select(key, "_version.*").select(*wanted)

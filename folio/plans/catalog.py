@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.versions import current_table, silver_table
+from folio.operators.versions import current_table, current_where, silver_table
 from folio.plans.session import use_utc
 from folio.sources.tables import read_records
 
@@ -66,14 +66,16 @@ def lookup_reviews_by_book(
 ) -> DataFrame:
     """All current reviews of the given book ids.
 
-    Which version of a review is current does not depend on the book, so the
-    versions are chosen over all reviews first and then filtered; a popular book
-    simply yields many rows, spread over the review-id partitions.
+    Only versions naming one of the books are cleaned and compared (the filter
+    is pushed into the scan); each is kept if no newer version of that review
+    exists.  A popular book simply yields many rows, spread over the review-id
+    partitions.
     """
+    use_utc(spark)
     cols = ["review_id", "book_id", "user_id", "rating", "review_text", "review_length",
             "created_at", "likes_count"]
-    reviews = current(spark, root, "reviews", cols)
-    return reviews.where(F.col("book_id").isin(list(dict.fromkeys(ids))))
+    raw = read_records(spark, root, "reviews")
+    return current_where("reviews", raw, F.col("book_id").isin(list(dict.fromkeys(ids))), cols)
 
 
 # Equivalent SQL (DuckDB).  The record tables are registered as views under their

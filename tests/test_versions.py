@@ -88,3 +88,19 @@ def test_dedup_is_idempotent(spark):
     again_raw = raw.unionByName(raw)
     assert sorted(map(tuple, silver_table("reviews", again_raw).collect())) == sorted(
         map(tuple, once.collect()))
+
+
+def test_lookup_by_a_field_respects_newer_versions_elsewhere(spark):
+    from folio.operators.versions import current_where
+
+    rows = [
+        review("1", "4", "2024-01-01T00:00:00"),                 # book b, later moved
+        ("1", "other", "u", "5", "x", None, None, "1", "api", "2024-01-02T00:00:00", D2, "f2", 0, T),
+        review("2", "3", "2024-01-01T00:00:00"),                 # stays on book b
+        review("3", "2", None),                                   # only version, no stamp
+    ]
+    raw = spark.createDataFrame(rows, REVIEW_SCHEMA)
+    got = current_where("reviews", raw, F.col("book_id") == "b", ["book_id", "rating"]).collect()
+    want = current_table("reviews", raw).where(F.col("book_id") == "b").select(
+        "review_id", "book_id", "rating").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) == [("2", "b", 3), ("3", "b", 2)]

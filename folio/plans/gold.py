@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from folio.plans.catalog import (
 )
 from folio.plans.session import use_utc
 from folio.sources.scratch import fresh_dir
-from folio.sources.tables import read_records, read_table
+from folio.sources.tables import read_table
 
 GOLD_TABLES = ("dim_book", "dim_author", "dim_genre", "dim_time", "fact_book_ratings",
                "fact_reviews")
@@ -121,9 +123,12 @@ def write_gold(tables: dict[str, DataFrame], gold_root: str) -> None:
 
     Partitioned facts are first rebalanced on their partition columns, so each
     partition value is written by few tasks (few files) while adaptive execution
-    still splits a very large date into several tasks.
+    still splits a very large date into several tasks.  The tables are
+    independent, so their writes are submitted as concurrent Spark jobs; an
+    error in any of them is raised after all have finished.
     """
-    for name, df in tables.items():
+    def write(item):
+        name, df = item
         parts = PARTITIONS.get(name)
         writer_df = df.hint("rebalance", *parts) if parts else df
         writer = writer_df.write.mode("overwrite")
@@ -131,6 +136,10 @@ def write_gold(tables: dict[str, DataFrame], gold_root: str) -> None:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{gold_root}/{name}")
 
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        for _ in pool.map(write, tables.items()):
+            pass
+
 
 def gold_star_schema(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
     """Build and write the gold star schema; one row per written table with its row count."""

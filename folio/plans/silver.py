@@ -93,8 +93,10 @@ FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
     for e in ENTITIES
 )
 
-# The silver tables' equivalent SQL lives with the cleaning SQL in the catalog module.
-SILVER_BOOKS_SQL = SILVER_BOOKS_SQL
-SILVER_AUTHORS_SQL = SILVER_AUTHORS_SQL
-SILVER_REVIEWS_SQL = SILVER_REVIEWS_SQL
-SILVER_GENRES_SQL = SILVER_GENRES_SQL
+# The silver tables' equivalent SQL is written next to the cleaning SQL in the
+# catalog module; the imports above make it available beside these jobs too.
+__all__ = [
+    "BRONZE_TO_SILVER_RUN_SQL", "SILVER_AUTHORS_SQL", "SILVER_BOOKS_SQL", "SILVER_GENRES_SQL",
+    "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "silver_authors",
+    "silver_books", "silver_genres", "silver_reviews",
+]

@@ -79,29 +79,58 @@ def _signatures(planes: np.ndarray, id_col: str):
 
 
 def _bucket_top_k(k: int):
-    """Per bucket: each member's ``k`` most similar other members, by one matrix product."""
+    """Per scoring group: each member's ``k`` most similar other books, by one matrix product."""
 
     def top_k(pdf):
-        n = len(pdf)
-        if n < 2:
+        members = pdf
+        cands = pdf.sort_values("book_id", kind="stable")
+        n, m = len(members), len(cands)
+        if n == 0 or m < 2:
             return pd.DataFrame({"book_id": pd.Series([], dtype=object),
                                  "neighbour_id": pd.Series([], dtype=object),
                                  "similarity": pd.Series([], dtype="float64")})
-        ids = pdf["book_id"].to_numpy()
-        u = np.stack(pdf["u"].to_numpy())
-        sims = u @ u.T
-        np.fill_diagonal(sims, -np.inf)
-        kk = min(k, n - 1)
-        cols = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
+        mid = members["book_id"].to_numpy()
+        cid = cands["book_id"].to_numpy()
+        sims = np.stack(members["u"].to_numpy()) @ np.stack(cands["u"].to_numpy()).T
+        sims[mid[:, None] == cid[None, :]] = -np.inf
+        kk = min(k, m - 1)
+        # Stable order over id-sorted candidates: equal similarities keep id order.
+        cols = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
         rows = np.repeat(np.arange(n), kk)
         cols = cols.ravel()
-        return pd.DataFrame({"book_id": pd.Series(ids[rows], dtype=object),
-                             "neighbour_id": pd.Series(ids[cols], dtype=object),
+        keep = np.isfinite(sims[rows, cols])
+        rows, cols = rows[keep], cols[keep]
+        return pd.DataFrame({"book_id": pd.Series(mid[rows], dtype=object),
+                             "neighbour_id": pd.Series(cid[cols], dtype=object),
                              "similarity": pd.Series(sims[rows, cols], dtype="float64")})
 
     return top_k
 
 
+def _bounded_groups(bucketed: DataFrame, max_group: int) -> DataFrame:
+    """Scoring groups of at most about ``max_group`` members each.
+
+    Identical vectors are collapsed before hashing, so a bucket that stays
+    large after the re-split holds distinct vectors; it is cut into chunks by a
+    hash of the book id (each member is then compared within its chunk).
+    """
+    keys = ["tbl", "bucket", "level"]
+    sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    over = sizes.where(F.col("size") > max_group)
+    tagged = bucketed.join(over, keys, "left")
+    n_chunks = F.ceil(F.col("size") / F.lit(max_group))
+    chunk = F.when(F.col("size").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("book_id"), n_chunks))
+    return tagged.select("book_id", "u", *keys, chunk.cast("bigint").alias("chunk"))
+
+
+def _first_ids(groups: DataFrame, k: int) -> DataFrame:
+    """The ``k + 1`` smallest book ids of every group of identical vectors."""
+    w = Window.partitionBy("rep").orderBy("book_id")
+    return (groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
+            .select("rep", "book_id"))
+
+
 def book_neighbours(
     vectors: DataFrame, k: int = 5, tables: int | None = None, bucket_target: int = 48,
     split_factor: int = 4, seed: int = 17,
@@ -112,11 +141,18 @@ def book_neighbours(
     that buckets hold about ``bucket_target`` books; more hyperplanes make a
     near pair less likely to share a bucket, so by default the number of
     independent ``tables`` grows with them (two per hyperplane, at least 12).  A bucket holding more than ``split_factor`` times
-    that is split again by its members' next hyperplanes.  Each bucket is scored
-    with one matrix product in its task and yields only every member's ``k``
-    best candidates, so no pair list is shuffled.
+    that is split again by its members' next hyperplanes, and a bucket that is
+    still too large is cut into bounded chunks (see :func:`_bounded_groups`).
+    Identical vectors are searched once, through their smallest id, and each
+    book then takes the first ids of its own and its neighbours' groups.
+    Each group is scored with one matrix product in its task and yields only
+    every member's ``k`` best candidates, so no pair list is shuffled.
     """
-    u = unit_vectors(vectors, "book_id")
+    all_u = unit_vectors(vectors, "book_id")
+    # Identical vectors: search once per distinct vector (its smallest id).
+    members = all_u.groupBy("u").agg(F.min("book_id").alias("rep"))
+    groups = all_u.join(members, "u").select("book_id", "rep")
+    u = members.select(F.col("rep").alias("book_id"), "u")
     count, dim = u.select(F.count(F.lit(1)), F.max(F.size("u"))).first()
     if not count:
         return u.sparkSession.createDataFrame(
@@ -138,10 +174,24 @@ def book_neighbours(
         F.when(F.col("big"), F.col("code_long")).otherwise(F.col("code")).alias("bucket"),
         F.coalesce("big", F.lit(False)).alias("level"),
     )
-    candidates = bucketed.groupBy("tbl", "bucket", "level").applyInPandas(
+    scoring = _bounded_groups(bucketed, bucket_target * split_factor * 4)
+    found = scoring.groupBy("tbl", "bucket", "level", "chunk").applyInPandas(
         _bucket_top_k(k), "book_id string, neighbour_id string, similarity double")
     # A pair found in several tables carries the same exact cosine; keep one.
-    scored = candidates.groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    rep_pairs = found.groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    # Expand representatives back to books: a book's candidates are the first
+    # ids of its own group (similarity of identical vectors) and the first ids
+    # of each neighbouring representative's group.
+    firsts = _first_ids(groups, k)
+    own = groups.join(firsts.withColumnRenamed("book_id", "neighbour_id"), "rep").where(
+        F.col("book_id") != F.col("neighbour_id")).join(u.withColumnRenamed("book_id", "rep"), "rep")
+    own = own.select("book_id", "neighbour_id", dot(F.col("u"), F.col("u")).alias("similarity"))
+    via = (groups.join(rep_pairs.withColumnRenamed("book_id", "rep")
+                       .withColumnRenamed("neighbour_id", "nrep"), "rep")
+           .join(firsts.withColumnRenamed("rep", "nrep").withColumnRenamed("book_id", "neighbour_id"),
+                 "nrep")
+           .select("book_id", "neighbour_id", "similarity"))
+    scored = own.unionByName(via).where(F.col("book_id") != F.col("neighbour_id"))
     w = Window.partitionBy("book_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("book_id", F.col("rank").cast("int"), "neighbour_id", "similarity")

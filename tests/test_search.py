@@ -104,3 +104,24 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             assert v in set(values.tolist())
             assert (values < v).sum() <= (q + 0.01) * len(values)
             assert (values <= v).sum() >= (q - 0.01) * len(values)
+
+
+def test_neighbours_of_many_identical_vectors(spark):
+    from folio.operators.similarity import book_neighbours
+
+    # Made-up vectors: 300 identical ones, which no hyperplane can separate,
+    # plus scattered others.
+    rng = np.random.default_rng(5)
+    same = [(f"s{i:03d}", [1.0, 2.0, 3.0, 4.0]) for i in range(300)]
+    other = [(f"o{i:03d}", rng.standard_normal(4).tolist()) for i in range(200)]
+    df = spark.createDataFrame(same + other, "book_id string, embedding array<float>")
+    got = book_neighbours(df, k=3, bucket_target=4, split_factor=2).collect()
+    by_book = {}
+    for r in got:
+        by_book.setdefault(r.book_id, []).append(r)
+    for i in (0, 7, 150, 299):
+        b = f"s{i:03d}"
+        ranked = sorted(by_book[b], key=lambda r: r.rank)
+        expected = [x for x in ("s000", "s001", "s002", "s003") if x != b][:3]
+        assert [r.neighbour_id for r in ranked] == expected
+        assert all(abs(r.similarity - 1.0) < 1e-9 for r in ranked)

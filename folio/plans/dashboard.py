@@ -211,7 +211,8 @@ SELECT publication_year, count(*) AS books FROM current_books
 WHERE publication_year >= 1950 GROUP BY publication_year"""
 
 RATING_HISTOGRAM_SQL = f"""{_B}
-SELECT bin, 1 + (bin - 1) * 4.0 / 50 AS lower, 1 + bin * 4.0 / 50 AS upper, count(*) AS books
+SELECT bin, CAST(1 + (bin - 1) * 4.0 / 50 AS DOUBLE) AS lower, CAST(1 + bin * 4.0 / 50 AS DOUBLE) AS upper,
+  count(*) AS books
 FROM (SELECT CAST(least(floor((CAST(average_rating AS DECIMAL(20,10)) - 1) * 50 / 4) + 1, 50) AS INTEGER) AS bin
       FROM current_books WHERE average_rating IS NOT NULL)
 GROUP BY bin"""
@@ -226,7 +227,7 @@ STAR_DISTRIBUTION_SQL = f"""{_R}
 SELECT rating, count(*) AS reviews FROM current_reviews WHERE rating IS NOT NULL GROUP BY rating"""
 
 REVIEW_CATEGORY_COUNTS_SQL = f"""{_R}
-SELECT review_category, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share
+SELECT review_category, count(*) AS reviews, CAST(count(*) / sum(count(*)) OVER () AS DOUBLE) AS share
 FROM current_reviews GROUP BY review_category"""
 
 REVIEW_TRENDS_SQL = f"""{_R}
@@ -327,7 +328,7 @@ SELECT (SELECT count(*) FROM f) AS books, (SELECT avg(average_rating) FROM f) AS
 BOOK_REVIEW_STATS_SQL = f"""{_BR}
 SELECT b.book_id, count(r.review_id) AS reviews, count(r.rating) AS rated_reviews,
   avg(r.rating) AS mean_stars,
-  CASE WHEN count(r.review_id) > 0 THEN count(*) FILTER (WHERE r.has_text) / count(r.review_id) END AS text_share,
+  CAST(CASE WHEN count(r.review_id) > 0 THEN count(*) FILTER (WHERE r.has_text) / count(r.review_id) END AS DOUBLE) AS text_share,
   any_value(b.average_rating) - avg(r.rating) AS rating_gap
 FROM current_books b LEFT JOIN current_reviews r ON r.book_id = b.book_id GROUP BY b.book_id"""
 

@@ -126,7 +126,7 @@ _BOOK_COLS = (
 )
 
 NULL_RATES_SQL = f"""WITH {CURRENT_BOOKS_CTE}
-SELECT column_name, null_share, null_share > 0.05 AS flagged FROM (
+SELECT column_name, CAST(null_share AS DOUBLE) AS null_share, null_share > 0.05 AS flagged FROM (
 """ + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) / count(*) ELSE 0.0 END AS null_share FROM current_books"
     for c in _BOOK_COLS
@@ -193,8 +193,8 @@ INGESTION_HEALTH_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{e}' AS entity, ingestion_date, count(*) AS rows,
   max(CASE WHEN regexp_matches(ingestion_timestamp, {_TS}) THEN TRY_CAST(regexp_replace(ingestion_timestamp, 'Z$', '') AS TIMESTAMP) END) AS latest_ingestion,
   timezone('UTC', max(landed_at)) AS last_landed,
-  avg(CASE WHEN id IS NOT NULL AND regexp_matches(ingestion_timestamp, {_TS})
-            AND TRY_CAST(regexp_replace(ingestion_timestamp, 'Z$', '') AS TIMESTAMP) IS NOT NULL THEN 1.0 ELSE 0.0 END) AS quality_score
+  CAST(avg(CASE WHEN id IS NOT NULL AND regexp_matches(ingestion_timestamp, {_TS})
+            AND TRY_CAST(regexp_replace(ingestion_timestamp, 'Z$', '') AS TIMESTAMP) IS NOT NULL THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS quality_score
 FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
     for e in ENTITIES
 )

@@ -23,7 +23,7 @@ def book_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def approx_distinct_readers(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct readers and exact review count per reviewed book."""
+    """Distinct readers (counted exactly) and review count per reviewed book."""
     return approx_ops.approx_distinct_readers(current(spark, root, "reviews", ["book_id", "user_id"]))
 
 

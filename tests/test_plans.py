@@ -31,3 +31,27 @@ def test_dashboard_plans_have_no_python_evaluation(spark, sf001):
                 dashboard.explore_books):
         p = plan(job(spark, sf001))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_reviews_meet_books_only_after_reduction_to_one_row_per_book(spark, sf001):
+    from folio.plans import dashboard as d
+
+    p = plan(d.reviews_by_language(spark, sf001))
+    join_at = p.find("Join")
+    assert join_at >= 0
+    # The per-book review counts are aggregated below the join.
+    assert "partial_count" in p[join_at:]
+
+
+def test_orphan_check_reduces_reviews_to_book_ids_first(spark, sf001):
+    from folio.plans import quality
+
+    p = plan(quality.orphan_reviews(spark, sf001))
+    assert "LeftAnti" in p and "LeftSemi" in p
+
+
+def test_probe_search_limits_each_probe_before_the_shuffle(spark, sf001):
+    from folio.plans import search
+
+    p = plan(search.similar_books(spark, sf001))
+    assert "WindowGroupLimit" in p and "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p

@@ -66,3 +66,23 @@ def test_ingestion_health_equals_batch(spark, sf001, tmp_path):
     for e, raw in raws.items():
         want += [tuple([e] + list(r)) for r in quality.ingestion_health(raw).collect()]
     assert got == normalise(want)
+
+
+def test_streaming_violations_equal_batch_and_never_double(spark, sf001, tmp_path):
+    from folio.operators.validation import record_violations as batch_violations
+    from folio.sources.responses import response_records
+    from folio.sources.tables import read_table
+    from folio.streaming import record_violations
+
+    responses = read_table(spark, sf001, "api_responses")
+    landing, sink, ckpt = (str(tmp_path / p) for p in ("landing", "sink", "ckpt"))
+    first = responses.where(F.col("response_id") % 2 == 0)
+    second = responses.where(F.col("response_id") % 2 == 1)
+    first.write.mode("append").parquet(landing)
+    record_violations.start(spark, landing, sink, ckpt, 1).awaitTermination()
+    second.write.mode("append").parquet(landing)
+    record_violations.start(spark, landing, sink, ckpt, 1).awaitTermination()
+    record_violations.start(spark, landing, sink, ckpt, 1).awaitTermination()
+    got = record_violations.written(spark, sink).collect()
+    want = batch_violations(response_records(responses)).collect()
+    assert normalise(got) == normalise(want)

@@ -2,9 +2,9 @@
 
 Written tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor can reach them and they survive the
-loss of any one machine.  Only when no such folder is configured (a laptop or a
-test) does a local temporary folder stand in, and it is then also made the
-checkpoint folder.
+loss of any one machine.  In local mode, where one machine is the whole cluster,
+a temporary folder stands in when none is configured.  A cluster without a shared
+folder is an error: its executors would write to disks nobody else can read.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, configuring a local one if unset."""
+    """The cluster's shared checkpoint folder, configuring a local one in local mode only."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="folio-")
     sc.setCheckpointDir(local)
     return local
@@ -32,3 +34,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/folio/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    Later uses read the files instead of computing ``df`` again, and a lost
+    executor takes nothing with it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

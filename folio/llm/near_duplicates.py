@@ -128,12 +128,15 @@ def _shingled(batches):
                                               pa.ListArray.from_arrays(ends, pa.array(shingle.view(np.int64)))], ["key", "shingles"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of text keys whose shingle sets have a Jaccard similarity of ``threshold`` or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = texts.join(needed, "key", "left_semi").dropDuplicates(["key"])
-    sets = written(chosen.select("key", word_hashes(F.col("text")).alias("hashes"))
+def _shingle_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, shingles`` of the texts in ``keys``; copies of a text are merged before they are shuffled."""
+    chosen = texts.dropDuplicates(["key"]).join(keys, "key", "left_semi")
+    return written(chosen.select("key", word_hashes(F.col("text")).alias("hashes"))
                    .mapInArrow(_shingled, "key binary, shingles array<bigint>"), "candidate-shingles")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of text keys whose shingle sets have a Jaccard similarity of ``threshold`` or more."""
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("_b")), "b"))
     common = both.withColumn("_common", F.size(F.array_intersect("_a", "_b"))).withColumn("_all", F.size("_a") + F.size("_b") - F.col("_common"))
@@ -153,13 +156,14 @@ def duplicate_texts(docs: DataFrame, threshold: float = SIMILARITY, text: str =
     members = written(bands.join(shared, "band"), "shared-bands")
     standing = members.groupBy("key").agg(F.sum("n").alias("standing"))
     apart = written(members.join(standing, "key").select("band", "key", "standing"), "band-members")
+    sets = _shingle_sets(texts, standing.select("key"))
     links, before, orders = None, 0, [F.col("standing")]
     while True:
         elected = F.array(*[F.max(F.struct(order.alias("order"), F.col("key")))["key"] for order in orders])
         hubs = apart.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(elected).alias("hubs")).where("n > 1").drop("n")
         tied = written(apart.join(hubs, "band"), "band-hubs")
         pairs = tied.select("key", F.explode("hubs").alias("hub")).where("key <> hub")
-        found = written(_links(pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), texts, threshold), "links")
+        found = written(_links(pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), sets, threshold), "links")
         links = found if links is None else stars.union(found)
         classes = written(connected_components(links), "text-classes")
         # Every class of m texts saves m - 1 of them, so this number grows whenever classes join.

@@ -11,10 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.sizing import broadcast_if_small
-from folio.sources.scratch import shared_root
-
-CHECKPOINT_EVERY = 8
+from folio.sources.scratch import written
 
 
 def ancestry(parents: DataFrame) -> DataFrame:
@@ -22,18 +19,14 @@ def ancestry(parents: DataFrame) -> DataFrame:
 
     A parent id with no row of its own is still an ancestor; its chain ends there.
     """
-    shared_root(parents.sparkSession)
     links = parents.select(
         F.col("genre_id").alias("_child"), F.col("parent_genre_id").alias("_parent")
     ).where(F.col("_parent").isNotNull())
-    links = broadcast_if_small(links)
     found = parents.select(
         "genre_id", F.col("genre_id").alias("ancestor_id"), F.lit(0).alias("depth")
     ).dropDuplicates(["genre_id"])
     frontier = found
-    step = 0
     while True:
-        step += 1
         nxt = (
             frontier.join(links, F.col("ancestor_id") == F.col("_child"))
             .select("genre_id", F.col("_parent").alias("ancestor_id"),
@@ -41,10 +34,8 @@ def ancestry(parents: DataFrame) -> DataFrame:
             .dropDuplicates(["genre_id", "ancestor_id"])
             .join(found.select("genre_id", "ancestor_id"), ["genre_id", "ancestor_id"], "left_anti")
         )
-        # Each step's pairs are materialised so the next step's join and the
-        # emptiness test do not recompute the walk; every few steps the lineage
-        # is cut with a reliable checkpoint in the shared folder.
-        nxt = nxt.checkpoint() if step % CHECKPOINT_EVERY == 0 else nxt.cache()
+        # Written, so that neither the next step nor the emptiness test repeats the walk.
+        nxt = written(nxt, "genre-ancestry")
         if nxt.isEmpty():
             break
         found = found.unionByName(nxt)
@@ -54,7 +45,7 @@ def ancestry(parents: DataFrame) -> DataFrame:
 
 def rollup_counts(parents: DataFrame, book_genres: DataFrame) -> DataFrame:
     """Per genre of ``parents``: books tagged directly and within its whole subtree."""
-    anc = broadcast_if_small(ancestry(parents))
+    anc = ancestry(parents)
     tags = book_genres.select("book_id", "genre_id").dropDuplicates()
     direct = tags.groupBy("genre_id").agg(F.count(F.lit(1)).alias("direct_books"))
     total = (

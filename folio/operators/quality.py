@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from folio.functions import isbn as isbn_fn
 from folio.functions.parsing import utc_timestamp, utc_timestamp_with_offset
 from folio.operators.gold import book_author_ids
-from folio.operators.sizing import broadcast_if_small
 
 
 def isbn_audit(books: DataFrame) -> DataFrame:
@@ -58,18 +57,11 @@ def null_rates(df: DataFrame, threshold: float = 0.05) -> DataFrame:
 def orphan_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Reviews whose ``book_id`` is null or names no current book.
 
-    Reviews are first reduced to their distinct book ids (combined map-side, so
-    a very popular book is one row), those ids are anti-joined with the books,
-    and only then are the reviews of the missing ids picked out -- with a
-    broadcast when the missing ids are few, else a shuffled semi join.
+    One anti join: it keeps null book ids, and adaptive execution can split the
+    partition of a very popular book.
     """
-    r = reviews.select("review_id", "book_id")
-    reviewed = r.where(F.col("book_id").isNotNull()).select("book_id").distinct()
-    missing = reviewed.join(books.select("book_id"), "book_id", "left_anti")
-    missing = broadcast_if_small(missing)
-    pointed = r.join(missing, "book_id", "left_semi")
-    unset = r.where(F.col("book_id").isNull())
-    return pointed.unionByName(unset).select("review_id", "book_id")
+    return reviews.select("review_id", "book_id").join(
+        books.select("book_id"), "book_id", "left_anti").select("review_id", "book_id")
 
 
 def orphan_author_refs(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -205,7 +197,9 @@ def rating_drift(versions: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.min("ingestion_timestamp").alias("first_seen"),
         F.max("ingestion_timestamp").alias("last_seen"),
     )
-    change = F.col("latest_rating") - F.col("first_rating")
+    # Ratings are decimals by nature: as doubles, 2.01 - 1.51 falls just short of 0.5.
+    exact = F.col("latest_rating").cast("decimal(20,10)") - F.col("first_rating").cast("decimal(20,10)")
+    change = exact.cast("double")
     return per_book.select(
         "book_id", "versions", "first_rating", "latest_rating", change.alias("change"),
         "first_seen", "last_seen",

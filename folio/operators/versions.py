@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from folio.functions.parsing import utc_timestamp
 from folio.operators.clean import CLEANERS, COLUMNS_OF, KEY_OF, VERSION_ORDER
-from folio.operators.sizing import broadcast_if_small
 
 
 def latest_version(cleaned: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -111,7 +110,7 @@ def current_where(
         F.max_by(F.struct(*[F.col(c) for c in wanted if c != key]), order).alias("_version"),
         F.max(order).alias("_order"),
     )
-    ids = broadcast_if_small(best.select(key))
+    ids = best.select(key)
     versions = raw.select(
         F.col("id").alias(key),
         F.struct(utc_timestamp("ingestion_timestamp").alias("ingestion_timestamp"),

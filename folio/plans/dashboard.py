@@ -11,6 +11,11 @@ from folio.operators import dashboard as ops
 from folio.plans.catalog import CURRENT_AUTHORS_CTE, CURRENT_BOOKS_CTE, CURRENT_REVIEWS_CTE, current
 
 
+# What cards, extracts and rankings show of a book; descriptions stay out of their scans.
+CARD_COLUMNS = ("title", "author_names", "average_rating", "ratings_count", "text_reviews_count",
+                "publication_year", "language_code", "num_pages")
+
+
 def _books(spark, root, *cols):
     return current(spark, root, "books", list(cols) if cols else None)
 
@@ -77,12 +82,13 @@ def daily_reviews(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
 
 def popular_books(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
     """The dashboard's book extract: most-rated books that carry a rating."""
-    return ops.popular_books(_books(spark, root), limit)
+    return ops.popular_books(_books(spark, root, *CARD_COLUMNS), limit)
 
 
 def rated_reviews(spark: SparkSession, root: str, limit: int = 5000) -> DataFrame:
     """The dashboard's review extract: first ``limit`` rated reviews by id."""
-    return ops.rated_reviews(_reviews(spark, root), limit)
+    return ops.rated_reviews(
+        _reviews(spark, root, "book_id", "rating", "review_length", "review_category", "created_at", "likes_count"), limit)
 
 
 def explore_books(
@@ -90,7 +96,7 @@ def explore_books(
     k: int = 20,
 ) -> DataFrame:
     """Explorer page: match count and first ``k`` filtered, title-matched books."""
-    return ops.explore_books(_books(spark, root), term, sort_by, k)
+    return ops.explore_books(_books(spark, root, *CARD_COLUMNS), term, sort_by, k)
 
 
 def top_rated_books(
@@ -163,12 +169,12 @@ def search_titles(spark: SparkSession, root: str, term: str = "ren") -> DataFram
 
 def book_cards(spark: SparkSession, root: str) -> DataFrame:
     """Display cards for every current book."""
-    return ops.book_cards(_books(spark, root))
+    return ops.book_cards(_books(spark, root, *CARD_COLUMNS))
 
 
 def dashboard_top_rated(spark: SparkSession, root: str) -> DataFrame:
     """Headline: ten best-rated books from the filtered 1000 most-rated books."""
-    return ops.dashboard_top_rated(_books(spark, root))
+    return ops.dashboard_top_rated(_books(spark, root, *CARD_COLUMNS))
 
 
 def reviews_by_language(spark: SparkSession, root: str) -> DataFrame:

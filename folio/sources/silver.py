@@ -53,6 +53,10 @@ SCHEMAS = {
     "genres": "genre_id string, name string, ingestion_date date, processing_timestamp timestamp",
 }
 
+# A folder name cannot tell an empty language code from a missing one, so files hold the code as well.
+EXACT_LANGUAGE = "exact_language_code"
+
+
 def table_dir(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{entity}"
 
@@ -61,6 +65,8 @@ def write_silver(spark: SparkSession, silver: DataFrame, root: str, entity: str)
     """Write the silver rows of ``entity``, replacing only the dates they cover."""
     target = table_dir(root, entity)
     parts = PARTITIONS[entity]
+    if "language_code" in parts:
+        silver = silver.withColumn(EXACT_LANGUAGE, F.col("language_code"))
     silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (silver.hint("rebalance", *parts).write.mode("overwrite")
@@ -91,7 +97,7 @@ def _clear_stale_partitions(spark: SparkSession, silver: DataFrame, target: str,
                 F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("dir"))
         .distinct()
     )
-    fresh = new_pairs.select(F.col("ingestion_date").alias("_d"), F.col("language_code").alias("_l"))
+    fresh = new_pairs.select(F.col("ingestion_date").alias("_d"), F.nullif("language_code", F.lit("")).alias("_l"))
     same = (F.col("ingestion_date") == F.col("_d")) & F.col("language_code").eqNullSafe(F.col("_l"))
     stale = existing.join(fresh, same, "left_anti")
     empty = spark.createDataFrame([], silver.drop(*PARTITIONS[entity]).schema)
@@ -102,6 +108,10 @@ def _clear_stale_partitions(spark: SparkSession, silver: DataFrame, target: str,
 
 def read_silver(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The silver table of ``entity`` with its declared schema and column order."""
-    df = (spark.read.schema(SCHEMAS[entity]).option("basePath", table_dir(root, entity))
+    exact = "language_code" in PARTITIONS[entity]
+    schema = SCHEMAS[entity] + (f", {EXACT_LANGUAGE} string" if exact else "")
+    df = (spark.read.schema(schema).option("basePath", table_dir(root, entity))
           .parquet(table_dir(root, entity)))
+    if exact:
+        df = df.withColumn("language_code", F.col(EXACT_LANGUAGE))
     return df.select(*silver_columns(entity))

@@ -43,11 +43,11 @@ def test_reviews_meet_books_only_after_reduction_to_one_row_per_book(spark, sf00
     assert "partial_count" in p[join_at:]
 
 
-def test_orphan_check_reduces_reviews_to_book_ids_first(spark, sf001):
+def test_orphan_check_reads_reviews_once_in_one_anti_join(spark, sf001):
     from folio.plans import quality
 
     p = plan(quality.orphan_reviews(spark, sf001))
-    assert "LeftAnti" in p and "LeftSemi" in p
+    assert p.count("LeftAnti") == 1 and "LeftSemi" not in p and p.count("ReadSchema") == 2
 
 
 def test_probe_search_limits_each_probe_before_the_shuffle(spark, sf001):

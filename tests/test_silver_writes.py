@@ -60,3 +60,16 @@ def test_full_run_counts_and_rerun_is_identical(spark, sf001, tmp_path):
     assert _rows(silver.bronze_to_silver_run(spark, sf001, root)) == report
     for e, rows in tables.items():
         assert _rows(read_silver(spark, root, e)) == rows
+
+
+def test_empty_and_missing_languages_survive_a_rewrite(spark, tmp_path):
+    # Made-up books of one day: one has an empty language code, one has none.
+    from folio.sources.silver import SCHEMAS
+
+    rows = spark.createDataFrame([("1", ""), ("2", None), ("3", "eng")], "book_id string, language_code string")
+    empty = spark.createDataFrame([], SCHEMAS["books"])
+    books = empty.unionByName(rows.withColumn("ingestion_date", F.lit("2024-01-01").cast("date")), allowMissingColumns=True)
+    for _ in range(2):
+        write_silver(spark, books, str(tmp_path), "books")
+        kept = read_silver(spark, str(tmp_path), "books").select("book_id", "language_code").collect()
+        assert sorted(map(tuple, kept)) == [("1", ""), ("2", None), ("3", "eng")]

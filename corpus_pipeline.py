@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.llm import byte_bpe, mixing, near_duplicates, quality, templates
 from folio.sources.scratch import written
@@ -17,9 +18,10 @@ from folio.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the weakly supervised quality rules keep."""
-    stats = quality.text_statistics(docs)
-    judged = quality.judge(stats, quality.fit_quality_model(stats))
-    return judged.where("kept").select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("_document"))
+    # Written, so that fitting and judging measure each text only once.
+    stats = written(quality.text_statistics(whole).drop("text"), "text-statistics")
+    return quality.judge(stats, quality.fit_quality_model(stats)).where("kept").select("_document.*")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -131,8 +131,8 @@ class QualityModel:
 def fit_quality_model(stats: DataFrame, iterations: int = 25, tolerance: float = 0.001) -> QualityModel:
     """Estimate from the votes alone how rules behave on good and on bad texts.
 
-    ``stats`` comes from :func:`text_statistics`; texts that fail the base rule are
-    left out.  The first guess weighs a vote "bad" three times as much as one "good",
+    ``stats`` is a written table from :func:`text_statistics` (planning filters over the
+    unwritten expressions can take very long); texts that fail the base rule are left out.  The first guess weighs a vote "bad" three times as much as one "good",
     because each rule sees only its own kind of damage.  An empty table gives a
     model that follows that first guess.  Iterations end early once the share of good
     texts settles to within ``tolerance`` in log-odds.

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -181,7 +182,7 @@ def _appended(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBa
 def by_size(texts: pa.Array, most: int = BATCH_CHARS):
     """Slices ``(start, stop)`` of about ``most`` bytes, so that memory follows neither row count nor length."""
     start, held = 0, 0
-    for i, n in enumerate(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)):
+    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)):
         if held and held + n > most:
             yield start, i
             start, held = i, 0

@@ -1,16 +1,14 @@
 """Cosine similarity search over book embeddings.
 
-``similar_books`` is exact: every probe is scored against every book in one
-pass over the books (the probe table is small and its size is checked), and a
-per-probe top-k keeps only k rows per probe and partition before the shuffle.
+``similar_books`` is exact: blocks of probes meet blocks of books, each pair of blocks
+is scored with a matrix product, and only the ``k`` best of a block go on to the merge.
 
 ``book_neighbours`` is approximate, for every book at once.  Exact all-pairs
 search is quadratic, so candidates come from random-hyperplane locality
 sensitive hashing: books whose vectors fall on the same side of several random
-hyperplanes share a bucket, in each of several independent tables.  Buckets
-that would still be large are split again with further hyperplanes, so the
-pairs compared per bucket stay bounded by geometry, not by a cut-off.  Every
-candidate pair is then scored with its exact cosine.
+hyperplanes share a bucket, in each of several independent tables.  Large
+buckets are split again with further hyperplanes.  What stays large even then is
+compared block by block, so books of one bucket always meet.
 """
 
 from __future__ import annotations
@@ -21,8 +19,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-MAX_PROBES = 100_000
+from folio.sources.scratch import written
+
+PROBE_BLOCK = 1024
+BOOK_BLOCK = 8192
+SLICE = 64
+
+# Further hyperplanes for buckets above a size: (size, hyperplanes beyond the first ones).
+SPLITS = ((192, 3), (BOOK_BLOCK, 9), (BOOK_BLOCK, 18))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -30,28 +36,69 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def unit_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
-    """``id_col`` and the L2-normalised vector ``u`` (as doubles); zero vectors dropped."""
+    """``id_col`` and the L2-normalised vector ``u`` (as doubles); zero and non-finite vectors dropped."""
     v = F.transform(vec_col, lambda x: x.cast("double"))
     norm = F.sqrt(dot(v, v))
     return (
         df.select(id_col, v.alias("_v"), norm.alias("_n"))
-        .where(F.col("_n") > 0)
+        .where((F.col("_n") > 0) & (F.col("_n") < float("inf")))
         .select(id_col, F.transform("_v", lambda x: x / F.col("_n")).alias("u"))
     )
 
 
+def _best(left: np.ndarray, right: np.ndarray, k: int, left_keys=None, right_keys=None):
+    """Positions ``(left, right)`` and products of each left vector's ``k`` best right ones.
+
+    Pairs with equal keys are left out.  A matrix product finds the candidates; they are
+    then summed in a fixed order, so equal vectors score the same in every block and ties
+    go to the earlier right vector.
+    """
+    found = []
+    for start in range(0, len(left), SLICE):
+        part = left[start:start + SLICE]
+        scores = part @ right.T
+        if left_keys is not None:
+            scores[left_keys[start:start + SLICE, None] == right_keys[None, :]] = -np.inf
+        at = max(scores.shape[1] - k, 0)
+        least = np.partition(scores, at, axis=1)[:, at] - 1e-9
+        rows, cols = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+        exact = np.zeros(len(rows))
+        for d in range(part.shape[1]):
+            exact += part[rows, d] * right[cols, d]
+        order = np.lexsort((cols, -exact, rows))
+        rows, cols, exact = rows[order], cols[order], exact[order]
+        keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        found.append((start + rows[keep], cols[keep], exact[keep]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _blocks(df: DataFrame, id_col: str, size: int) -> tuple[Column, int]:
+    """A block number for each row, and how many blocks of about ``size`` rows there are."""
+    n = max(1, math.ceil(df.count() / size))
+    return F.pmod(F.xxhash64(id_col, "u"), F.lit(n)), n
+
+
 def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """For every probe, its ``k`` most similar books by cosine: ``probe_id, rank, book_id, similarity``."""
-    n = probes.limit(MAX_PROBES + 1).count()
-    if n > MAX_PROBES:
-        raise ValueError(f"at most {MAX_PROBES} probes per search")
-    p = unit_vectors(probes, "probe_id")
-    probe_list = p.agg(F.collect_list(F.struct("probe_id", "u")).alias("ps")).scalar()
-    books = unit_vectors(vectors, "book_id")
-    pairs = books.select("book_id", "u", probe_list.alias("ps")).select(
-        "book_id", "u", F.explode("ps").alias("p"))
-    scored = pairs.select(
-        F.col("p.probe_id").alias("probe_id"), "book_id", dot(F.col("p.u"), F.col("u")).alias("similarity"))
+    p, books = unit_vectors(probes, "probe_id"), unit_vectors(vectors, "book_id")
+    probe_block, probe_blocks = _blocks(p, "probe_id", PROBE_BLOCK)
+    book_block, book_blocks = _blocks(books, "book_id", BOOK_BLOCK)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or held.empty:
+            return pd.DataFrame({"probe_id": [], "book_id": [], "similarity": []})
+        held = held.sort_values("book_id", kind="stable")
+        rows, cols, similarity = _best(np.stack(asked["u"].to_numpy()), np.stack(held["u"].to_numpy()), k)
+        return pd.DataFrame({"probe_id": asked["probe_id"].to_numpy()[rows],
+                             "book_id": held["book_id"].to_numpy()[cols], "similarity": similarity})
+
+    left = p.select("probe_id", "u", probe_block.alias("pb"), every(book_blocks).alias("bb"))
+    right = books.select("book_id", "u", book_block.alias("bb"), every(probe_blocks).alias("pb"))
+    scored = left.groupBy("pb", "bb").cogroup(right.groupBy("pb", "bb")).applyInPandas(score, StructType([
+        p.schema["probe_id"], books.schema["book_id"], StructField("similarity", DoubleType())]))
     w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("book_id").asc())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("probe_id", F.col("rank").cast("int"), "book_id", "similarity")
@@ -79,49 +126,50 @@ def _signatures(planes: np.ndarray, id_col: str):
 
 
 def _bucket_top_k(k: int):
-    """Per scoring group: each member's ``k`` most similar other books, by one matrix product."""
+    """Per scoring group: each member's ``k`` most similar other books."""
 
     def top_k(pdf):
-        members = pdf
-        cands = pdf.sort_values("book_id", kind="stable")
-        n, m = len(members), len(cands)
-        if n == 0 or m < 2:
-            return pd.DataFrame({"book_id": pd.Series([], dtype=object),
-                                 "neighbour_id": pd.Series([], dtype=object),
-                                 "similarity": pd.Series([], dtype="float64")})
-        mid = members["book_id"].to_numpy()
-        cid = cands["book_id"].to_numpy()
-        sims = np.stack(members["u"].to_numpy()) @ np.stack(cands["u"].to_numpy()).T
-        sims[mid[:, None] == cid[None, :]] = -np.inf
-        kk = min(k, m - 1)
-        # Stable order over id-sorted candidates: equal similarities keep id order.
-        cols = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(n), kk)
-        cols = cols.ravel()
-        keep = np.isfinite(sims[rows, cols])
-        rows, cols = rows[keep], cols[keep]
-        return pd.DataFrame({"book_id": pd.Series(mid[rows], dtype=object),
-                             "neighbour_id": pd.Series(cid[cols], dtype=object),
-                             "similarity": pd.Series(sims[rows, cols], dtype="float64")})
+        pdf = pdf.sort_values("book_id", kind="stable")
+        ids, u = pdf["book_id"].to_numpy(), np.stack(pdf["u"].to_numpy())
+        keys = pd.factorize(ids)[0]
+        rows, cols, similarity = _best(u, u, k, keys, keys)
+        return pd.DataFrame({"book_id": ids[rows], "neighbour_id": ids[cols], "similarity": similarity})
 
     return top_k
 
 
-def _bounded_groups(bucketed: DataFrame, max_group: int) -> DataFrame:
-    """Scoring groups of at most about ``max_group`` members each.
-
-    Identical vectors are collapsed before hashing, so a bucket that stays
-    large after the re-split holds distinct vectors; it is cut into chunks by a
-    hash of the book id (each member is then compared within its chunk).
-    """
-    keys = ["tbl", "bucket", "level"]
-    sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
-    over = sizes.where(F.col("size") > max_group)
-    tagged = bucketed.join(over, keys, "left")
-    n_chunks = F.ceil(F.col("size") / F.lit(max_group))
-    chunk = F.when(F.col("size").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("book_id"), n_chunks))
-    return tagged.select("book_id", "u", *keys, chunk.cast("bigint").alias("chunk"))
+def _buckets(signed: DataFrame, base_bits: int) -> DataFrame:
+    """Every book once per table with its ``bucket``, split by more hyperplanes while it is large."""
+    keyed = signed.select("book_id", "u", F.posexplode("codes").alias("tbl", "code"))
+    codes = signed.select(F.posexplode("codes").alias("tbl", "code"))
+
+    def prefix(bits: int) -> Column:
+        return F.col("code").bitwiseAND(F.lit((1 << bits) - 1))
+
+    bits, bucketed = base_bits, keyed.select("*", prefix(base_bits).alias("bucket"), F.lit(0).alias("level"))
+    for level, (size, further) in enumerate(SPLITS, 1):
+        large = (codes.groupBy("tbl", prefix(bits).alias("bucket")).count().where(F.col("count") > size)
+                 .select("tbl", "bucket", F.lit(level - 1).alias("level"), F.lit(True).alias("_large")))
+        bits = base_bits + further
+        bucketed = bucketed.join(large, ["tbl", "bucket", "level"], "left").select(
+            "book_id", "u", "tbl", "code",
+            F.when(F.col("_large"), prefix(bits)).otherwise(F.col("bucket")).alias("bucket"),
+            F.when(F.col("_large"), level).otherwise(F.col("level")).alias("level"))
+    return bucketed
+
+
+def _block_pairs(bucketed: DataFrame, codes: DataFrame, bits: int, size: int) -> DataFrame:
+    """Scoring groups ``a, b``: every two blocks of a bucket that stayed large, else the whole bucket."""
+    last = len(SPLITS)
+    large = (codes.groupBy("tbl", F.col("code").bitwiseAND(F.lit((1 << bits) - 1)).alias("bucket")).count()
+             .where(F.col("count") > size)
+             .select("tbl", "bucket", F.lit(last).alias("level"), F.ceil(F.col("count") / size).alias("_n")))
+    n = F.coalesce("_n", F.lit(1).cast("long"))
+    placed = bucketed.join(large, ["tbl", "bucket", "level"], "left").select(
+        "book_id", "u", "tbl", "bucket", "level", F.pmod(F.xxhash64("book_id"), n).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("_other"))
+    return placed.select("book_id", "u", "tbl", "bucket", "level",
+                         F.least("_own", "_other").alias("a"), F.greatest("_own", "_other").alias("b"))
 
 
 def _first_ids(groups: DataFrame, k: int) -> DataFrame:
@@ -132,21 +180,18 @@ def _first_ids(groups: DataFrame, k: int) -> DataFrame:
 
 
 def book_neighbours(
-    vectors: DataFrame, k: int = 5, tables: int | None = None, bucket_target: int = 48,
-    split_factor: int = 4, seed: int = 17,
+    vectors: DataFrame, k: int = 5, tables: int | None = None, bucket_target: int = 48, seed: int = 17,
 ) -> DataFrame:
     """Approximate ``k`` nearest other books of every book: ``book_id, rank, neighbour_id, similarity``.
 
     The number of hyperplanes per table is chosen from the number of books so
     that buckets hold about ``bucket_target`` books; more hyperplanes make a
     near pair less likely to share a bucket, so by default the number of
-    independent ``tables`` grows with them (two per hyperplane, at least 12).  A bucket holding more than ``split_factor`` times
-    that is split again by its members' next hyperplanes, and a bucket that is
-    still too large is cut into bounded chunks (see :func:`_bounded_groups`).
+    independent ``tables`` grows with them (two per hyperplane, at least 12).
+    Buckets above the sizes in ``SPLITS`` are split by further hyperplanes.
     Identical vectors are searched once, through their smallest id, and each
     book then takes the first ids of its own and its neighbours' groups.
-    Each group is scored with one matrix product in its task and yields only
-    every member's ``k`` best candidates, so no pair list is shuffled.
+    Each group yields only every member's ``k`` best candidates, so no pair list is shuffled.
     """
     all_u = unit_vectors(vectors, "book_id")
     # Identical vectors: search once per distinct vector (its smallest id).
@@ -158,24 +203,16 @@ def book_neighbours(
         return u.sparkSession.createDataFrame(
             [], "book_id string, rank int, neighbour_id string, similarity double")
     base_bits = max(1, math.ceil(math.log2(max(count / bucket_target, 2))))
-    extra_bits = max(1, math.ceil(math.log2(split_factor)) + 1)
     if tables is None:
         tables = max(12, 2 * base_bits)
-    planes = _hyperplanes(int(dim), tables, base_bits + extra_bits, seed)
-    signed = u.mapInPandas(_signatures(planes, "book_id"),
-                           "book_id string, u array<double>, codes array<bigint>")
-    keyed = signed.select("book_id", "u", F.posexplode("codes").alias("tbl", "code_long"))
-    keyed = keyed.withColumn("code", F.col("code_long").bitwiseAND(F.lit((1 << base_bits) - 1)))
-    sizes = keyed.groupBy("tbl", "code").agg(F.count(F.lit(1)).alias("size"))
-    big = sizes.where(F.col("size") > bucket_target * split_factor).select(
-        "tbl", "code", F.lit(True).alias("big"))
-    bucketed = keyed.join(big, ["tbl", "code"], "left").select(
-        "book_id", "u", "tbl",
-        F.when(F.col("big"), F.col("code_long")).otherwise(F.col("code")).alias("bucket"),
-        F.coalesce("big", F.lit(False)).alias("level"),
-    )
-    scoring = _bounded_groups(bucketed, bucket_target * split_factor * 4)
-    found = scoring.groupBy("tbl", "bucket", "level", "chunk").applyInPandas(
+    bits = base_bits + SPLITS[-1][1]
+    planes = _hyperplanes(int(dim), tables, bits, seed)
+    # Written, because bucket sizes and buckets both read it.
+    signed = written(u.mapInPandas(_signatures(planes, "book_id"),
+                                   "book_id string, u array<double>, codes array<bigint>"), "vector-codes")
+    codes = signed.select(F.posexplode("codes").alias("tbl", "code"))
+    scoring = _block_pairs(_buckets(signed, base_bits), codes, bits, BOOK_BLOCK)
+    found = scoring.groupBy("tbl", "bucket", "level", "a", "b").applyInPandas(
         _bucket_top_k(k), "book_id string, neighbour_id string, similarity double")
     # A pair found in several tables carries the same exact cosine; keep one.
     rep_pairs = found.groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))

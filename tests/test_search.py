@@ -115,7 +115,7 @@ def test_neighbours_of_many_identical_vectors(spark):
     same = [(f"s{i:03d}", [1.0, 2.0, 3.0, 4.0]) for i in range(300)]
     other = [(f"o{i:03d}", rng.standard_normal(4).tolist()) for i in range(200)]
     df = spark.createDataFrame(same + other, "book_id string, embedding array<float>")
-    got = book_neighbours(df, k=3, bucket_target=4, split_factor=2).collect()
+    got = book_neighbours(df, k=3, bucket_target=4).collect()
     by_book = {}
     for r in got:
         by_book.setdefault(r.book_id, []).append(r)
@@ -125,3 +125,30 @@ def test_neighbours_of_many_identical_vectors(spark):
         expected = [x for x in ("s000", "s001", "s002", "s003") if x != b][:3]
         assert [r.neighbour_id for r in ranked] == expected
         assert all(abs(r.similarity - 1.0) < 1e-9 for r in ranked)
+
+
+def test_searches_in_many_blocks_lose_no_neighbour(spark, monkeypatch):
+    from folio.operators import similarity
+
+    # Made-up vectors: clusters so tight that splitting leaves their buckets large.
+    monkeypatch.setattr(similarity, "SPLITS", ((16, 1), (32, 2), (32, 3)))
+    monkeypatch.setattr(similarity, "BOOK_BLOCK", 32)
+    monkeypatch.setattr(similarity, "PROBE_BLOCK", 7)
+    rng = np.random.default_rng(11)
+    centres = rng.standard_normal((4, 8))
+    vectors = np.repeat(centres, 150, axis=0) + 0.02 * rng.standard_normal((600, 8))
+    books = [(f"b{i:03d}", v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(books, "book_id string, embedding array<double>")
+    u = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sims = u @ u.T
+
+    probes = spark.createDataFrame(books[::30], "probe_id string, embedding array<double>")
+    found = similarity.similar_books(probes, df, k=4).collect()
+    ranked = {(r.probe_id, r.rank): r.book_id for r in found}
+    assert ranked == {(f"b{i:03d}", rank): f"b{j:03d}" for i in range(0, 600, 30)
+                      for rank, j in enumerate(np.argsort(-sims[i], kind="stable")[:4], 1)}
+
+    np.fill_diagonal(sims, -np.inf)
+    true = {(f"b{i:03d}", f"b{j:03d}") for i in range(600) for j in np.argsort(-sims[i])[:5]}
+    got = {(r.book_id, r.neighbour_id) for r in similarity.book_neighbours(df, k=5).collect()}
+    assert len(true & got) >= 0.9 * len(true)

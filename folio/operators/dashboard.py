@@ -51,7 +51,7 @@ def books_per_year(books: DataFrame, since: int = 1950) -> DataFrame:
 
 def rating_histogram(books: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of ``average_rating`` over [1, 5], computed in exact decimals."""
-    exact = F.col("average_rating").cast("decimal(20,10)")
+    exact = F.col("average_rating").cast("decimal(20,17)")
     raw_bin = F.floor((exact - F.lit(1)) * F.lit(bins) / F.lit(4)) + F.lit(1)
     b = F.least(raw_bin, F.lit(bins)).cast("int")
     counted = (

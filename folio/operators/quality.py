@@ -183,22 +183,24 @@ def freshness(raw: DataFrame, now: dt.datetime, max_age_hours: int = 24) -> Data
 def rating_drift(versions: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Books whose average rating moved by at least ``threshold`` between first and latest version.
 
-    ``versions`` are cleaned book records.  The first and latest versions are
+    ``versions`` are cleaned book records.  Those without a readable fetch stamp have no
+    place in time and are left out; copies of one landed record count once.  The first and latest versions are
     found with ``min_by``/``max_by`` over the version order, so a book fetched
     in a huge number of runs is combined map-side.
     """
     from folio.operators.clean import VERSION_ORDER
 
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    per_book = versions.where(F.col("book_id").isNotNull()).groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("versions"),
+    dated = versions.where(F.col("book_id").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+    per_book = dated.groupBy("book_id").agg(
+        F.count_distinct(order).alias("versions"),
         F.min_by("average_rating", order).alias("first_rating"),
         F.max_by("average_rating", order).alias("latest_rating"),
         F.min("ingestion_timestamp").alias("first_seen"),
         F.max("ingestion_timestamp").alias("last_seen"),
     )
     # Ratings are decimals by nature: as doubles, 2.01 - 1.51 falls just short of 0.5.
-    exact = F.col("latest_rating").cast("decimal(20,10)") - F.col("first_rating").cast("decimal(20,10)")
+    exact = F.col("latest_rating").cast("decimal(20,17)") - F.col("first_rating").cast("decimal(20,17)")
     change = exact.cast("double")
     return per_book.select(
         "book_id", "versions", "first_rating", "latest_rating", change.alias("change"),

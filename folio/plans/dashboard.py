@@ -219,7 +219,7 @@ WHERE publication_year >= 1950 GROUP BY publication_year"""
 RATING_HISTOGRAM_SQL = f"""{_B}
 SELECT bin, CAST(1 + (bin - 1) * 4.0 / 50 AS DOUBLE) AS lower, CAST(1 + bin * 4.0 / 50 AS DOUBLE) AS upper,
   count(*) AS books
-FROM (SELECT CAST(least(floor((CAST(average_rating AS DECIMAL(20,10)) - 1) * 50 / 4) + 1, 50) AS INTEGER) AS bin
+FROM (SELECT CAST(least(floor((CAST(CAST(average_rating AS VARCHAR) AS DECIMAL(20,17)) - 1) * 50 / 4) + 1, 50) AS INTEGER) AS bin
       FROM current_books WHERE average_rating IS NOT NULL)
 GROUP BY bin"""
 

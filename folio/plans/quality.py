@@ -233,10 +233,11 @@ FROM (SELECT source_file, record_pos,
 _ORDER = "ingestion_timestamp, landed_at, source_file, record_pos"
 
 RATING_DRIFT_SQL = f"""
-SELECT book_id, count(*) AS versions,
-  arg_min(average_rating, ({_ORDER.replace('ingestion_timestamp', 'coalesce(ingestion_timestamp, TIMESTAMP \'0001-01-01\')')})) AS first_rating,
-  arg_max(average_rating, ({_ORDER.replace('ingestion_timestamp', 'coalesce(ingestion_timestamp, TIMESTAMP \'0001-01-01\')')})) AS latest_rating,
-  latest_rating - first_rating AS change,
+SELECT book_id, count(DISTINCT ({_ORDER})) AS versions,
+  arg_min(average_rating, ({_ORDER})) AS first_rating,
+  arg_max(average_rating, ({_ORDER})) AS latest_rating,
+  CAST(CAST(CAST(latest_rating AS VARCHAR) AS DECIMAL(20,17))
+    - CAST(CAST(first_rating AS VARCHAR) AS DECIMAL(20,17)) AS DOUBLE) AS change,
   min(ingestion_timestamp) AS first_seen, max(ingestion_timestamp) AS last_seen
-FROM ({CLEAN_BOOKS_SQL}) WHERE book_id IS NOT NULL GROUP BY book_id
-HAVING abs(latest_rating - first_rating) >= 0.5"""
+FROM ({CLEAN_BOOKS_SQL}) WHERE book_id IS NOT NULL AND ingestion_timestamp IS NOT NULL GROUP BY book_id
+HAVING abs(change) >= 0.5"""

@@ -55,9 +55,9 @@ def test_filters_drop_null_years_and_low_ratings(books):
 
 
 def test_histogram_bins_use_exact_decimals(spark):
-    df = spark.createDataFrame([(r,) for r in (1.0, 1.08, 5.0, 4.99)], "average_rating double")
+    df = spark.createDataFrame([(r,) for r in (1.0, 1.0799999999999, 1.08, 5.0, 4.99)], "average_rating double")
     got = {r.bin: r.books for r in ops.rating_histogram(df).collect()}
-    assert got == {1: 1, 2: 1, 50: 2}
+    assert got == {1: 2, 2: 1, 50: 2}
 
 
 def test_top_rated_ties_keep_count_then_id_order(spark):

@@ -63,3 +63,20 @@ def test_null_rates_count_empty_values_as_present(spark):
     df = spark.createDataFrame([("", []), (None, None), ("x", ["y"]), ("z", None)], "a string, b array<string>")
     got = {r.column_name: r.null_share for r in ops.null_rates(df, 0.3).collect()}
     assert got == {"a": 0.25, "b": 0.5}
+
+
+def test_rating_drift_orders_dated_versions_and_counts_copies_once(spark):
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    # Made-up versions: a move of exactly 0.5, an undated outlier, and a copied record.
+    rows = [
+        ("half", 1.51, day(1), "a", 0), ("half", 2.01, day(2), "b", 0), ("half", 2.01, day(2), "b", 0),
+        ("undated", 1.0, None, "a", 1), ("undated", 4.0, day(1), "b", 1), ("undated", 4.1, day(2), "c", 1),
+    ]
+    versions = spark.createDataFrame(
+        [(b, r, t, day(3), f, p) for b, r, t, f, p in rows],
+        "book_id string, average_rating double, ingestion_timestamp timestamp, landed_at timestamp, "
+        "source_file string, record_pos int")
+    got = [(r.book_id, r.versions, r.change) for r in ops.rating_drift(versions).collect()]
+    assert got == [("half", 2, 0.5)]

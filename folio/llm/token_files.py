@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,9 @@ def _tokenizer(path: str) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_file(path)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
     return PieceEncoder(encode), tokenizer.get_vocab_size()
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from folio.llm.pieces import PieceEncoder, totals
+from folio.llm.pieces import PieceEncoder, encode_words, totals
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+WORD_END = r"([\pL\pN\pP\pS]) ([\pL\pN\pP\pS])"
+
 NONE = np.int32(2**31 - 1)
 MATRIX_CELLS = 1 << 20
 LONG_PIECE = 512
 BATCH_CHARS = 1 << 22
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut before single spaces between two visible characters, where pieces end in any case."""
+    marks = (mark for mark in map(chr, range(9)) if not pc.any(pc.match_substring(texts, mark)).as_py())
+    mark = next(marks, None)
+    if mark is None:
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+    return pc.split_pattern(pc.replace_substring_regex(texts, WORD_END, rf"\1{mark} \2"), mark)
+
+
 class PairTable:
     """Ranks of mergeable token pairs in an open-addressing hash table."""
 
@@ -80,16 +92,16 @@ class ByteBpe:
                  for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
         self._pairs = PairTable(*np.array(pairs, np.int32).reshape(-1, 3).T)
         self._pieces = PieceEncoder(self._encode_pieces)
+        self._words = PieceEncoder(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the number of ids of each text; null texts have none."""
+        return encode_words(self._words, _words(texts.fill_null("")))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the number of ids of each text."""
-        pieces, groups = [], []
-        for text in texts:
-            own = self._split(text)
-            pieces += own
-            groups.append(len(own))
-        ids, counts = self._pieces(pieces)
-        return ids, totals(counts, groups)
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        split = [self._split(word) for word in words]
+        ids, counts = self._pieces(list(chain.from_iterable(split)))
+        return ids, totals(counts, list(map(len, split)))
 
     def decode(self, ids) -> bytes:
         """The bytes that ``ids`` stand for."""
@@ -205,7 +217,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
         for batch in batches:
             for start, stop in by_size(batch.column(at)):
                 part = batch.slice(start, stop - start)
-                flat, counts = vocabulary.encode([t or "" for t in part.column(at).to_pylist()])
+                flat, counts = vocabulary.encode(part.column(at))
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield _appended(part, ids, pa.ListArray.from_arrays(offsets, pa.array(flat)))
 

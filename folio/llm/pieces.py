@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_KEPT = 1_000_000
 
@@ -37,14 +39,31 @@ class PieceEncoder:
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts)])
-        at = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
-        counts = self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(counts)
-        source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[at] - (ends - counts), counts)
-        return self._ids[source], counts
+        return taken(self._ids, self._starts, np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces)))
 
 
-def totals(counts: np.ndarray, groups: list[int]) -> np.ndarray:
+def taken(ids: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``at`` of ``ids`` end to end, and their lengths; run ``i`` begins at ``starts[i]``."""
+    counts = starts[at + 1] - starts[at]
+    ends = np.cumsum(counts)
+    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - (ends - counts), counts)
+    return ids[source], counts
+
+
+def encode_words(encoder: PieceEncoder, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists of ``words`` end to end, and the number of ids of each list."""
+    each = words.flatten().dictionary_encode()
+    ids, counts = encoder(strings(each.dictionary))
+    flat, n = taken(ids, np.concatenate([[0], np.cumsum(counts)]), each.indices.to_numpy())
+    return flat, totals(n, pc.list_value_length(words).to_numpy())
+
+
+def strings(texts: pa.Array) -> list[str]:
+    """``texts`` as Python strings, much faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def totals(counts: np.ndarray, groups: np.ndarray | list[int]) -> np.ndarray:
     """Sums of consecutive runs of ``counts``; ``groups`` has the length of each run."""
     ends = np.concatenate([[0], np.cumsum(counts)])
     stops = np.concatenate([[0], np.cumsum(np.asarray(groups, np.int64))])

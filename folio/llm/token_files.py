@@ -18,18 +18,22 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.byte_bpe import by_size
-from folio.llm.pieces import PieceEncoder, totals
+from folio.llm.pieces import PieceEncoder, encode_words, strings, totals
 from folio.llm.shared_files import mapped, new_name, output, table
 from folio.sources.scratch import fresh_dir
 
 SHARD = "shard int, n_docs bigint, n_tokens bigint, width int, path string"
 NO_ID = np.iinfo(np.int64).min
 
+# Punctuation that ends a word; it holds no character that ends a special token.
+TAIL = r"([\pL\pN])([.,;:!?$*&#%]+)$"
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tuple[PieceEncoder, int]:
@@ -43,19 +47,22 @@ def _tokenizer(path: str) -> tuple[PieceEncoder, int]:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
-    return PieceEncoder(encode), tokenizer.get_vocab_size()
+    pieces = PieceEncoder(encode)
+
+    def encode_cut(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Without the punctuation that ends them, most words have been met before.
+        parts = pc.split_pattern(pc.replace_substring_regex(pa.array(words, pa.string()), TAIL, r"\1 \2"), " ")
+        ids, counts = pieces(strings(parts.flatten()))
+        return ids, totals(counts, pc.list_value_length(parts).to_numpy())
+
+    return PieceEncoder(encode_cut), tokenizer.get_vocab_size()
 
 
-def _encode(encoder: PieceEncoder, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, each closed by ``end_id``, and their numbers."""
     # The vocabulary drops white space between pieces, so words can be encoded apart.
-    pieces, groups = [], []
-    for text in texts:
-        own = (text or "").replace("\n", " ").split(" ")
-        pieces += own
-        groups.append(len(own))
-    ids, counts = encoder(pieces)
-    n = totals(counts, groups)
+    words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    ids, n = encode_words(encoder, words)
     return np.insert(ids, np.cumsum(n), end_id), n + 1
 
 
@@ -64,7 +71,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     """Write ``docs`` in ascending order of ``doc_id``; the table of shards, with ``base``.
 
     ``tokenizer_path`` names a tokenizer file that every executor can read, whose
-    pieces never cross white space.  ``folder`` defaults to a new one on the shared
+    pieces cross neither white space nor the end of a word before punctuation.  ``folder`` defaults to a new one on the shared
     storage.  Null texts are empty documents; rows without an id come first.
     """
     spark = docs.sparkSession
@@ -79,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
             for batch in batches:
                 for start, stop in by_size(batch.column(1)):
                     part = batch.slice(start, stop - start)
-                    flat, n = _encode(encoder, part.column(1).to_pylist(), end_id)
+                    flat, n = _encode(encoder, part.column(1), end_id)
                     out.write(flat.astype(f"<u{width}").tobytes())
                     ids.append(part.column(0).fill_null(NO_ID).to_numpy())
                     counts.append(n)

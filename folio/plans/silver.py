@@ -13,6 +13,7 @@ from folio.plans.catalog import (
     SILVER_REVIEWS_SQL,
 )
 from folio.plans.session import use_utc
+from folio.sources.bronze import read_landed
 from folio.sources.scratch import fresh_dir
 from folio.sources.silver import read_silver, write_silver
 from folio.sources.tables import ENTITIES, RECORD_TABLES, read_records
@@ -39,6 +40,13 @@ def build_silver(
     return out
 
 
+def silver_from_bronze(spark: SparkSession, bronze_root: str, entity: str, silver_root: str, dates=None) -> DataFrame:
+    """Silver rows of one entity from landed envelopes, written for the dates they cover; the whole table."""
+    use_utc(spark)
+    write_silver(spark, silver_table(entity, read_landed(spark, bronze_root, entity, dates)), silver_root, entity)
+    return read_silver(spark, silver_root, entity)
+
+
 def silver_books(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
     """Silver books for every landing date, written partitioned by date and language."""
     return build_silver(spark, root, "books", silver_root or fresh_dir(spark, "silver"))
@@ -98,5 +106,5 @@ FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
 __all__ = [
     "BRONZE_TO_SILVER_RUN_SQL", "SILVER_AUTHORS_SQL", "SILVER_BOOKS_SQL", "SILVER_GENRES_SQL",
     "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "silver_authors",
-    "silver_books", "silver_genres", "silver_reviews",
+    "silver_books", "silver_from_bronze", "silver_genres", "silver_reviews",
 ]

@@ -15,10 +15,16 @@ re-run replaces its envelope whole and never touches other runs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from folio.functions.parsing import utc_timestamp
+from folio.sources.tables import RECORD_SCHEMAS
 
 RUN_SECONDS = 600
 
@@ -27,6 +33,9 @@ ENVELOPE_SCHEMA = (
     "data array<string>"
 )
 
+PATH_PATTERN = r"(ingestion_date=[^/]+/[^/]+/[^/]+\.json)$"
+LANDING_COLUMNS = ("ingestion_date", "source_file", "record_pos", "landed_at")
+
 
 def run_start(ts) -> F.Column:
     """A fetch time rounded down to its ten-minute run."""
@@ -98,8 +107,28 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
         .json(f"{base}/ingestion_date=*/*/*.json")
         .withColumn("_file", F.col("_metadata.file_path"))
     )
-    rel = F.regexp_extract("_file", r"(ingestion_date=[^/]+/[^/]+/[^/]+\.json)$", 1)
+    rel = F.regexp_extract("_file", PATH_PATTERN, 1)
     return df.select(
         F.col("metadata.data_type").alias("entity"), rel.alias("path"),
         F.col("metadata.record_count").alias("record_count"), "data",
     )
+
+
+def read_landed(spark: SparkSession, root: str, entity: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """The records in the envelopes of ``entity``, as rows of its record table.
+
+    ``dates`` limits the read to the folders of some landing dates.  ``landed_at`` is
+    the start of the run that landed a record, so writing a run again changes nothing.
+    """
+    base = root.rstrip("/")
+    landed = (spark.read.schema(f"{ENVELOPE_SCHEMA}, ingestion_date date").option("multiLine", "true")
+              .option("basePath", base).json(f"{base}/ingestion_date=*/{entity}/*.json"))
+    if dates is not None:
+        landed = landed.where(F.col("ingestion_date").isin(list(dates)))
+    columns = StructType.fromDDL(RECORD_SCHEMAS[entity])
+    fields = StructType([f for f in columns if f.name not in LANDING_COLUMNS])
+    rows = landed.select(
+        "ingestion_date", F.regexp_extract(F.col("_metadata.file_path"), PATH_PATTERN, 1).alias("source_file"),
+        utc_timestamp("metadata.ingestion_timestamp").alias("landed_at"), F.posexplode("data").alias("record_pos", "record"))
+    return rows.select(F.from_json("record", fields).alias("r"), *LANDING_COLUMNS).select(
+        "r.*", *LANDING_COLUMNS).select(*columns.names)

@@ -30,14 +30,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """Landed records of one entity (``books``, ``authors``, ``reviews`` or ``genres``)."""
-    return read_table(spark, root, RECORD_TABLES[entity])
+    """Landed records of one entity (``books``, ``authors``, ``reviews`` or ``genres``).
+
+    A field that no record has is a null column.
+    """
+    return spark.read.schema(RECORD_SCHEMAS[entity]).parquet(table_path(root, RECORD_TABLES[entity]))
 
 
 _LANDING = ("source string, ingestion_timestamp string, ingestion_date date, source_file string, "
             "record_pos int, landed_at timestamp")
 
-# Declared schemas of the record tables, for streaming readers (which cannot infer).
+# Declared schemas of the record tables; a file may lack any of the columns.
 RECORD_SCHEMAS = {
     "books": (
         "id string, title string, isbn string, isbn13 string, "

@@ -9,7 +9,7 @@ group-limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.parsing import date_key, utc_date
@@ -37,17 +37,20 @@ def book_tags(book_genres: DataFrame) -> DataFrame:
     return book_genres.select("book_id", "genre_id").dropDuplicates()
 
 
+def distinct_author_ids() -> Column:
+    """The distinct non-null ids of a book's author list."""
+    return F.array_distinct(F.filter("author_ids", lambda x: x.isNotNull()))
+
+
 def book_author_ids(books: DataFrame) -> DataFrame:
     """Distinct non-null ``(book_id, author_id)`` pairs from the books' author lists."""
-    ids = F.array_distinct(F.filter("author_ids", lambda x: x.isNotNull()))
-    return books.select("book_id", F.explode(ids).alias("author_id"))
+    return books.select("book_id", F.explode(distinct_author_ids()).alias("author_id"))
 
 
 def fact_book_ratings(books: DataFrame, book_genres: DataFrame) -> DataFrame:
     """One row per book, distinct author and distinct genre (null when there is none)."""
-    ids = F.array_distinct(F.filter("author_ids", lambda x: x.isNotNull()))
     per_author = books.select(
-        "book_id", F.explode_outer(ids).alias("author_id"),
+        "book_id", F.explode_outer(distinct_author_ids()).alias("author_id"),
         date_key("ingestion_date").alias("date_id"),
         F.col("average_rating").alias("rating_value"),
         F.col("ratings_count").alias("rating_count"),
@@ -120,11 +123,16 @@ def author_stats(
     books: DataFrame, authors: DataFrame, reviews: DataFrame, name: str | None = None
 ) -> DataFrame:
     """Per author listed on current books: name, books, years, mean rating, review counts."""
-    per_book = books.select("book_id", "publication_year", "average_rating", "text_reviews_count")
     review_counts = reviews_per_book(reviews).select("book_id", "reviews")
-    facts = per_book.join(review_counts, "book_id", "left")
+    listed = books.join(review_counts, "book_id", "left").select(
+        F.explode(distinct_author_ids()).alias("author_id"),
+        "publication_year", "average_rating", "text_reviews_count", "reviews")
+    if name is not None:
+        wanted = F.lower(F.btrim(F.lit(name), F.lit(" ")))
+        authors = authors.where(F.lower(F.btrim("name", F.lit(" "))) == wanted)
+        listed = listed.join(authors.select("author_id"), "author_id", "left_semi")
     stats = (
-        book_author_ids(books).join(facts, "book_id")
+        listed
         .groupBy("author_id")
         .agg(
             F.count(F.lit(1)).alias("books"),
@@ -136,8 +144,5 @@ def author_stats(
         )
     )
     named = stats.join(authors.select("author_id", "name"), "author_id", "left")
-    if name is not None:
-        wanted = F.lower(F.btrim(F.lit(name), F.lit(" ")))
-        named = named.where(F.lower(F.btrim("name", F.lit(" "))) == wanted)
     return named.select("author_id", "name", "books", "first_year", "last_year",
                         "avg_book_rating", "text_reviews", "reviews")

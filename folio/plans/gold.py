@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from folio.functions.parsing import utc_date
 from folio.operators import genres as genre_ops
@@ -17,18 +18,31 @@ from folio.plans.catalog import (
     current,
 )
 from folio.plans.session import use_utc
-from folio.sources.scratch import fresh_dir
+from folio.sources.scratch import fresh_dir, written
 from folio.sources.tables import read_table
 
-GOLD_TABLES = ("dim_book", "dim_author", "dim_genre", "dim_time", "fact_book_ratings",
-               "fact_reviews")
+# Columns of the gold tables.  Keys are text; read as such, they keep leading zeros.
+GOLD_SCHEMAS = {
+    "dim_book": ("book_id string, title string, isbn string, publication_year int, num_pages int, "
+                 "language_code string, description string"),
+    "dim_author": "author_id string, name string, born_at date, works_count int, average_rating double",
+    "dim_genre": "genre_id string, name string, parent_genre_id string",
+    "dim_time": "date_id int, date date, year int, quarter int, month int, day_of_week string",
+    "fact_book_ratings": ("rating_id bigint, book_id string, author_id string, genre_id string, date_id int, "
+                          "rating_value double, rating_count bigint, review_count bigint"),
+    "fact_reviews": ("review_id string, book_id string, user_id string, date_id int, rating int, "
+                     "review_length int, has_text boolean, review_category string, likes_count int"),
+}
+
+DIM_BOOK_COLUMNS = ["title", "isbn", "publication_year", "num_pages", "language_code", "description"]
+RATING_COLUMNS = ["author_ids", "ingestion_date", "average_rating", "ratings_count", "text_reviews_count"]
+REVIEW_COLUMNS = ["book_id", "user_id", "created_at", "rating", "review_length", "has_text", "review_category",
+                  "likes_count"]
 
 
 def dim_book(spark: SparkSession, root: str) -> DataFrame:
     """One row per current book with its descriptive attributes."""
-    return ops.dim_book(current(spark, root, "books", ["title", "isbn", "publication_year",
-                                                         "num_pages", "language_code",
-                                                         "description"]))
+    return ops.dim_book(current(spark, root, "books", DIM_BOOK_COLUMNS))
 
 
 def dim_author(spark: SparkSession, root: str) -> DataFrame:
@@ -44,30 +58,25 @@ def dim_genre(spark: SparkSession, root: str) -> DataFrame:
     return ops.dim_genre(genres, read_table(spark, root, "genre_parents"))
 
 
-def _rating_books(spark, root):
-    return current(spark, root, "books", ["author_ids", "ingestion_date", "average_rating",
-                                          "ratings_count", "text_reviews_count"])
-
-
 def fact_book_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One row per current book, author and genre with the book's rating measures."""
-    return ops.fact_book_ratings(_rating_books(spark, root), read_table(spark, root, "book_genres"))
+    return ops.fact_book_ratings(current(spark, root, "books", RATING_COLUMNS), read_table(spark, root, "book_genres"))
 
 
 def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per current review with its measures and creation date key."""
-    return ops.fact_reviews(current(spark, root, "reviews", [
-        "book_id", "user_id", "created_at", "rating", "review_length", "has_text",
-        "review_category", "likes_count"]))
+    return ops.fact_reviews(current(spark, root, "reviews", REVIEW_COLUMNS))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
     """Every day from the earliest to the latest date the facts refer to."""
-    books = current(spark, root, "books", ["ingestion_date"]).select(
-        F.col("ingestion_date").alias("date"))
-    reviews = current(spark, root, "reviews", ["created_at"]).select(
-        utc_date("created_at").alias("date"))
-    return ops.dim_time(books.unionByName(reviews))
+    return ops.dim_time(_fact_dates(current(spark, root, "books", ["ingestion_date"]),
+                                    current(spark, root, "reviews", ["created_at"])))
+
+
+def _fact_dates(books: DataFrame, reviews: DataFrame) -> DataFrame:
+    return books.select(F.col("ingestion_date").alias("date")).unionByName(
+        reviews.select(utc_date("created_at").alias("date")))
 
 
 def top_books_by_genre(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -104,14 +113,20 @@ def genre_rollup_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six gold tables as lazy DataFrames."""
+    """The six gold tables.
+
+    Three of them read current books and two current reviews, so both are chosen once
+    and written to the shared folder first.
+    """
+    books = written(current(spark, root, "books", [*DIM_BOOK_COLUMNS, *RATING_COLUMNS]), "current-books")
+    reviews = written(current(spark, root, "reviews", REVIEW_COLUMNS), "current-reviews")
     return {
-        "dim_book": dim_book(spark, root),
+        "dim_book": ops.dim_book(books),
         "dim_author": dim_author(spark, root),
         "dim_genre": dim_genre(spark, root),
-        "dim_time": dim_time(spark, root),
-        "fact_book_ratings": fact_book_ratings(spark, root),
-        "fact_reviews": fact_reviews(spark, root),
+        "dim_time": ops.dim_time(_fact_dates(books, reviews)),
+        "fact_book_ratings": ops.fact_book_ratings(books, read_table(spark, root, "book_genres")),
+        "fact_reviews": ops.fact_reviews(reviews),
     }
 
 
@@ -141,15 +156,21 @@ def write_gold(tables: dict[str, DataFrame], gold_root: str) -> None:
             pass
 
 
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A written gold table with its declared columns and types."""
+    schema = StructType.fromDDL(GOLD_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{gold_root}/{name}").select(*schema.names)
+
+
 def gold_star_schema(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
     """Build and write the gold star schema; one row per written table with its row count."""
     use_utc(spark)
     target = gold_root or fresh_dir(spark, "gold")
     write_gold(build_gold(spark, root), target)
     counts = [
-        spark.read.parquet(f"{target}/{name}").select(
+        read_gold(spark, target, name).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-        for name in GOLD_TABLES
+        for name in GOLD_SCHEMAS
     ]
     out = counts[0]
     for c in counts[1:]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from folio.operators import gold as ops
 from folio.plans import gold
 from folio.plans.catalog import CURRENT_BOOKS_CTE
 from tests.conftest import duck_rows, normalise
@@ -31,9 +32,24 @@ def test_gold_star_schema_writes_every_table(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     out = str(tmp_path / "gold")
     counts = {r.table_name: r.rows for r in gold.gold_star_schema(spark, root, out).collect()}
-    built = gold.build_gold(spark, root)
-    assert set(counts) == set(gold.GOLD_TABLES)
-    for name in ("dim_book", "dim_genre", "dim_time", "fact_reviews"):
-        assert counts[name] == built[name].count()
+    assert set(counts) == set(gold.GOLD_SCHEMAS)
+    for name in counts:
+        read, built = gold.read_gold(spark, out, name), getattr(gold, name)(spark, root)
+        assert [(f.name, f.dataType) for f in read.schema] == [(f.name, f.dataType) for f in built.schema]
+        assert normalise(read.drop("rating_id").collect()) == normalise(built.drop("rating_id").collect())
+        assert read.count() == counts[name]
     again = {r.table_name: r.rows for r in gold.gold_star_schema(spark, root, out).collect()}
     assert again == counts
+
+
+def test_author_stats_by_name(spark):
+    # Made-up rows: a book that lists an author twice, one without authors, and a name with spaces.
+    books = spark.createDataFrame(
+        [("1", ["a", "a", "b", None], 1990, 4.0, 5), ("2", ["a"], 2001, 3.0, None), ("3", None, 1980, 1.0, 1)],
+        "book_id string, author_ids array<string>, publication_year int, average_rating double, text_reviews_count bigint")
+    authors = spark.createDataFrame([("a", " Ann "), ("b", "Bo"), ("c", "Ann")], "author_id string, name string")
+    reviews = spark.createDataFrame([("1", 5, True), ("1", None, False), ("3", 2, True)],
+                                    "book_id string, rating int, has_text boolean")
+    ann, bo = ("a", " Ann ", 2, 1990, 2001, 3.5, 5, 2), ("b", "Bo", 1, 1990, 1990, 4.0, 5, 2)
+    assert normalise(ops.author_stats(books, authors, reviews).collect()) == [ann, bo]
+    assert normalise(ops.author_stats(books, authors, reviews, "ann").collect()) == [ann]

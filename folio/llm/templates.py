@@ -7,9 +7,11 @@ line with one run of later tokens as a variable field.  The runs cover those tok
 without overlap and none is longer than a quarter of the line.  Lines that differ
 only inside such fields share a template.
 
-A template recurs when at least ``min_documents`` documents hold it.  Its lines go
-from every document but the first (smallest id), so that no content, copied
-articles included, leaves the corpus altogether.  Lines of fewer than three tokens
+A template recurs when at least ``min_documents`` documents hold it.  Ten words or more
+don't repeat by chance, so a line of that length recurs from two documents on if they
+hold it word for word, and so does a shorter one together with the line before or after
+it.  Recurring lines go from every document but the first (smallest id), so that no
+content, copied articles included, leaves the corpus altogether.  Lines of fewer than three tokens
 stay.  Only hashes are shuffled until the documents themselves are rebuilt.
 """
 
@@ -18,13 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import words
+from folio.llm.words import SPACE_CHARS, words
 from folio.sources.scratch import written
 
 LEADING_TOKENS = 3
 VARIABLE_RUNS = 4
 MIN_TOKENS = 3
 MIN_DOCUMENTS = 10
+LONG_TOKENS = 10
 
 DIGIT_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
@@ -39,6 +42,20 @@ transform(_tokens, t -> case
     slice(t, cast({LEADING_TOKENS} + (size(t) - {LEADING_TOKENS}) * (k + 1) div {VARIABLE_RUNS} + 1 as int), size(t)))))
 end)"""
 
+# Hashes of each line as written, from LONG_TOKENS tokens on, or else of it with a neighbour if both have as many.
+_PASSAGES = f"""
+transform(_tokens, (t, i) -> case
+  when size(t) < {MIN_TOKENS} then cast(array() as array<bigint>)
+  when size(t) >= {LONG_TOKENS} then array(_written[i])
+  else concat(
+    if(i > 0 and size(t) + size(get(_tokens, i - 1)) >= {LONG_TOKENS}, array(xxhash64('after', get(_written, i - 1), _written[i])), array()),
+    if(size(t) + size(get(_tokens, i + 1)) >= {LONG_TOKENS}, array(xxhash64('before', _written[i], get(_written, i + 1))), array()))
+end)"""
+
+# The lowest bit tells passages, which recur from two documents on, from templates.
+_MARKED = f"""
+zip_with({_TEMPLATES}, {_PASSAGES}, (t, p) -> concat(transform(t, h -> h & ~1L), transform(p, h -> h | 1L)))"""
+
 
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
@@ -58,11 +75,12 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     digest = F.xxhash64(F.col(text))
     templates = written(
-        docs.select(F.col(doc_id).alias("_id"), digest.alias("_digest"), F.transform(_lines(text), _tokens).alias("_tokens"))
-        .select("_id", "_digest", F.expr(_TEMPLATES).alias("_templates")), "line-templates")
+        docs.select(F.col(doc_id).alias("_id"), digest.alias("_digest"), F.transform(_lines(text), _tokens).alias("_tokens"),
+                    F.transform(_lines(text), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE_CHARS)))).alias("_written"))
+        .select("_id", "_digest", F.expr(_MARKED).alias("_templates")), "line-templates")
     held = templates.select("_id", F.explode(F.array_distinct(F.flatten("_templates"))).alias("_template"))
     recurring = (held.groupBy("_template").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
-                 .where(F.col("_n") >= min_documents).drop("_n"))
+                 .where(F.col("_n") >= F.when(F.col("_template") % 2 == 0, min_documents).otherwise(2)).drop("_n"))
     by_line = (templates.select("_id", "_digest", F.posexplode("_templates").alias("_line", "_of_line"))
                .select("_id", "_digest", "_line", F.explode("_of_line").alias("_template")))
     dropped = (by_line.join(recurring, "_template").where(~F.col("_id").eqNullSafe(F.col("_first")))

@@ -53,6 +53,14 @@ def test_lines_of_a_recurring_template_stay_in_the_first_document_only(spark):
     assert all(got[i]["text"] == prose(i, 9) and got[i]["n_dropped"] == 1 for i in range(1, 12))
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    long, short = prose(50, 12), "see you next week"
+    rows = [(1, f"{prose(1, 20)}\n{long}", "s", "x"), (2, f"{short}\n{long}\n{prose(2, 20)}", "s", "x"), (3, f"{short}\n{long}", "s", "x"),
+            (4, f"{short}\n{prose(4, 20)}", "s", "x")]
+    got = {r["doc_id"]: r["text"] for r in templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: f"{short}\n{prose(2, 20)}", 3: "", 4: rows[3][1]}
+
+
 def test_near_copies_share_a_class(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = near_duplicates.near_duplicate_classes(docs).collect()

@@ -11,6 +11,8 @@ band all of them are compared with one member, the one that shares most bands wi
 others: in a group of edited copies that is the text closest to the original.  Members
 left apart from it elect more to compare with, until a round joins no more classes.  So a group of n
 copies costs about n comparisons, not n * n, and no group is gathered in one task.
+At last every member outside a band's largest class is compared with all members of
+other classes, block by block, so no pair of candidates stays apart unverified.
 Candidates are verified by the Jaccard similarity of their whole shingle sets, and links
 join documents to classes.
 """
@@ -18,6 +20,7 @@ join documents to classes.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
 LATER_HUBS = 8
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+COLUMNS = 4096
 BATCH_WORDS = 1 << 19
 
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -143,6 +148,65 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return common.where((F.col("_common") > 0) & (F.col("_common") >= threshold * F.col("_all"))).select("a", "b")
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    def placed(sets):
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        order = np.argsort(flat)
+        flat, row = flat[order], row[order]
+        held = np.isin(flat, shared)
+        return np.searchsorted(shared, flat[held]), row[held]
+
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = [(len(sets), *placed(sets)) for sets in (left, right)]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), COLUMNS):
+        held = []
+        for n, column, row in sides:
+            own = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            held.append(np.zeros((n, min(COLUMNS, len(shared) - start)), np.float32))
+            held[-1][row[own], column[own] - start] = 1
+        common += (held[0] @ held[1].T).astype(np.int64)
+    return common
+
+
+def _joined(threshold: float):
+    def joined(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype=object)
+        common = common_shingles(list(left["shingles"]), list(right["shingles"]))
+        total = left["shingles"].map(len).to_numpy()[:, None] + right["shingles"].map(len).to_numpy()[None, :] - common
+        a, b = np.nonzero((common > 0) & (common >= threshold * total) & (left["own"].to_numpy()[:, None] != right["own"].to_numpy()[None, :]))
+        return pd.DataFrame({"a": left["own"].to_numpy()[a], "b": right["own"].to_numpy()[b]}).drop_duplicates()
+    return joined
+
+
+def _class_links(members: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: classes that hold two similar texts of the same band; a text without links is its own class."""
+    own = classes.select(F.col("node").alias("key"), F.col("component").alias("_own"))
+    placed = written(members.select("band", "key").join(sets.select("key", F.size("shingles").alias("size")), "key")
+                     .join(own, "key", "left").select("band", "key", "size", F.coalesce("_own", "key").alias("own")), "band-classes")
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / BLOCK_TEXTS, F.col(size) / BLOCK_SHINGLES))
+
+    several = (placed.groupBy("band", "own").agg(F.count("*").alias("n"), F.sum("size").alias("size")).groupBy("band")
+               .agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "own", "size")).alias("main"))
+               .where(F.col("n") > F.col("main.n")).withColumn("_n", F.col("n") - F.col("main.n")).withColumn("_size", F.col("size") - F.col("main.size"))
+               .select("band", F.col("main.own").alias("main"), blocks("_n", "_size").alias("rows"), blocks("n", "size").alias("columns")))
+    split = placed.drop("size").join(several, "band")
+
+    def dealt(texts: DataFrame, by: str, across: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{across}s") - 1))
+        cells = texts.select("band", "key", "own", F.pmod(F.xxhash64("key"), F.col(f"{by}s")).alias(by), every.alias(across))
+        # New columns, as both sides come from the same table.
+        return cells.join(sets, "key").select("band", "row", "column", "own", "shingles").toDF(
+            *[f"{by}_{c}" for c in ("band", "row", "column")], "own", "shingles").groupBy(*[f"{by}_{c}" for c in ("band", "row", "column")])
+
+    return (dealt(split.where("own <> main"), "row", "column").cogroup(dealt(split, "column", "row"))
+            .applyInPandas(_joined(threshold), "a binary, b binary").distinct())
+
+
 def duplicate_texts(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text") -> DataFrame:
     """``key, component`` for every text that has a near-duplicate of another wording.
 
@@ -180,6 +244,10 @@ def duplicate_texts(docs: DataFrame, threshold: float = SIMILARITY, text: str =
         if apart.isEmpty():
             break
         orders = [F.col("standing"), *[F.xxhash64("key", F.lit(i)) for i in range(LATER_HUBS - 1)]]
+    found = written(_class_links(members, classes, sets, threshold), "class-links")
+    if not found.isEmpty():
+        stars = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = written(connected_components(stars.union(found)), "text-classes")
     return classes.select(F.col("node").alias("key"), "component")
 
 

@@ -73,6 +73,18 @@ def test_near_copies_share_a_class(spark, rows):
     assert ids.count(1) == 1 and ids.count(9) == 1 and not {2, 3, 4, 5} & set(ids) and {6, 11, 12, None} <= set(ids)
 
 
+def test_a_text_joins_through_a_member_that_is_no_hub(spark):
+    rows = []
+    for family in range(12):
+        base, other = ([f"{kind}{family}x{i}" for i in range(400)] for kind in "ab")
+        far = base[:354] + other[354:]
+        near = base[:392] + far[392:]
+        copies = [[f"c{family}x{k}"] * 3 + base[3:] for k in range(4)]
+        rows += [(10 * family + i, " ".join(ws), "s", "x") for i, ws in enumerate([base, near, far, *copies])]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {r[0]: r[0] // 10 * 10 for r in rows}
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 40 + i % 50), f"s{i % 4}" if i % 5 else None, "x") for i in range(400)] + [(900, None, "s1", "x")], SCHEMA)
     weights = mixing.cycled_weights(docs)

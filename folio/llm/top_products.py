@@ -103,9 +103,11 @@ def search_bucket(best: _Best, queries: np.ndarray, query_ids: np.ndarray, vecto
         upto = int(np.searchsorted(-length, -reach.min() * (1 - 1e-9), "right"))
         products = q[by_length] @ v[:upto].T
         least = best.threshold[by_length]
-        if upto > best.k:
-            # One more than k, as the query itself may be among them.
-            least = np.maximum(least, np.partition(products, upto - best.k - 1, axis=1)[:, upto - best.k - 1])
+        if upto >= best.k:
+            # Rows under the query's own id take no places.
+            lowest = -np.inf if exact is np.float64 else np.iinfo(np.int64).min
+            others = np.where(ids[None, :upto] == query_ids[by_length][:, None], lowest, products)
+            least = np.maximum(least, np.partition(others, upto - best.k, axis=1)[:, upto - best.k])
         row, column = np.nonzero(products >= least[:, None])
         _keep(best, by_length[row], ids[column], products[row, column], query_ids)
     unit = v / np.maximum(length, 1e-300)[:, None]

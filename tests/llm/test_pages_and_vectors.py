@@ -58,3 +58,11 @@ def test_top_products_are_exact(spark):
     for q in (i for i in whole if i % 100 == 0):
         assert found.pop(q) == sorted(((i, int(v @ whole[q])) for i, v in whole.items() if i != q), key=lambda x: (-x[1], x[0]))[:10]
     assert not found
+
+
+def test_repeated_rows_of_the_query_take_no_places():
+    vectors = np.array([[100 - i, 1] for i in range(30)])
+    ids = np.array([7, 7, 7, *range(10, 37)])
+    best = top_products._Best(1, 10)
+    top_products.search_bucket(best, vectors[:1], np.array([7]), vectors, ids)
+    assert best.id.tolist() == list(range(10, 20))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from folio.llm.pieces import PieceEncoder, encode_words, totals
+from folio.llm.pieces import PieceEncoder, encode_words, taken, totals
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,9 +31,10 @@ NONE = np.int32(2**31 - 1)
 MATRIX_CELLS = 1 << 20
 LONG_PIECE = 512
 BATCH_CHARS = 1 << 22
+DECODED_AT_ONCE = 1 << 19
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def spaced_words(texts: pa.Array) -> pa.ListArray:
     """Texts cut before single spaces between two visible characters, where pieces end in any case."""
     marks = (mark for mark in map(chr, range(9)) if not pc.any(pc.match_substring(texts, mark)).as_py())
     mark = next(marks, None)
@@ -85,7 +86,6 @@ class ByteBpe:
     def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN):
         with open(ranks_path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(pattern).findall
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(self.ranks[token[:i]], self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
@@ -96,17 +96,13 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text; null texts have none."""
-        return encode_words(self._words, _words(texts.fill_null("")))
+        return encode_words(self._words, spaced_words(texts.fill_null("")))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self._split(word) for word in words]
         ids, counts = self._pieces(list(chain.from_iterable(split)))
         return ids, totals(counts, list(map(len, split)))
 
-    def decode(self, ids) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         raw = [piece.encode("utf-8") for piece in pieces]
         encoded: list[np.ndarray | None] = [None] * len(raw)
@@ -182,25 +178,52 @@ class ByteBpe:
         return row
 
 
-@lru_cache(maxsize=2)
+class TokenBytes:
+    """The bytes of every token end to end, all that decoding needs of a vocabulary."""
+
+    def __init__(self, ranks_path: str):
+        with open(ranks_path, "rb") as lines:
+            tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+        each = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+        self._bytes = np.frombuffer(b"".join(each), np.uint8)
+        self._starts = np.concatenate([[0], np.cumsum(list(map(len, each)))])
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ``ids`` stands for; a null list gives none."""
+        each = ids.flatten().to_numpy()
+        # In steps, as the numbers that find a byte take eight times its room.
+        parts = [taken(self._bytes, self._starts, each[at:at + DECODED_AT_ONCE]) for at in range(0, len(each), DECODED_AT_ONCE)]
+        flat, sizes = (np.concatenate(x) for x in zip((self._bytes[:0], self._starts[:0]), *parts))
+        ends = np.cumsum(totals(sizes, pc.list_value_length(ids).fill_null(0).to_numpy()))
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+
+
+@lru_cache(maxsize=1)
 def _vocabulary(ranks_path: str, pattern: str) -> ByteBpe:
     return ByteBpe(ranks_path, pattern)
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(ranks_path: str) -> TokenBytes:
+    return TokenBytes(ranks_path)
+
+
 def _appended(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
 
 
-def by_size(texts: pa.Array, most: int = BATCH_CHARS):
-    """Slices ``(start, stop)`` of about ``most`` bytes, so that memory follows neither row count nor length."""
+def by_size(values: pa.Array, most: int = BATCH_CHARS):
+    """Slices ``(start, stop)`` of about ``most`` bytes or list items, so that memory follows neither row count nor length."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     start, held = 0, 0
-    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)):
+    for i, n in enumerate(measure(values).fill_null(0).to_numpy(zero_copy_only=False)):
         if held and held + n > most:
             yield start, i
             start, held = i, 0
         held += n
-    if len(texts) > start:
-        yield start, len(texts)
+    if len(values) > start:
+        yield start, len(values)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -224,17 +247,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes of ``ids`` as ``decoded``; null ids give no bytes."""
     encoded = encoded.drop(decoded) if decoded != ids else encoded
     at = encoded.columns.index(ids)
 
     def decode(batches):
-        vocabulary = _vocabulary(ranks_path, pattern)
+        tokens = _token_bytes(ranks_path)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                yield _appended(part, decoded, pa.array([vocabulary.decode(x or ()) for x in part.column(at).to_pylist()], pa.binary()))
+            for start, stop in by_size(batch.column(at)):
+                part = batch.slice(start, stop - start)
+                yield _appended(part, decoded, tokens.decode(part.column(at)))
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField(decoded, BinaryType())]))
 

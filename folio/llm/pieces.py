@@ -8,15 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_KEPT = 1_000_000
+MAX_KEPT_BYTES = 1 << 26
+LONGEST_KEPT = 48
+ENTRY_BYTES = 200
 
 
 class PieceEncoder:
     """Ids of strings by way of a table of the strings met so far.
 
     ``encode`` turns a list of distinct strings into their ids laid end to end and the
-    number of ids of each.  The table starts afresh once it holds ``MAX_KEPT`` strings,
-    so memory stays bounded on any corpus.
+    number of ids of each.  The table starts afresh once it takes about ``MAX_KEPT_BYTES``,
+    and strings above ``LONGEST_KEPT`` characters, which seldom return, don't stay in it.
+    So memory stays bounded on any corpus.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
@@ -31,15 +34,29 @@ class PieceEncoder:
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``pieces`` end to end, and the number of ids of each piece."""
         new = list(set(pieces).difference(self._place))
-        if new and len(new) + len(self._place) > MAX_KEPT and self._place:
+        if new and ENTRY_BYTES * (len(new) + len(self._place)) > MAX_KEPT_BYTES and self._place:
             self._reset()
             new = list(set(pieces))
         if new:
+            new.sort(key=_is_long)
             ids, counts = self._encode(new)
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts)])
-        return taken(self._ids, self._starts, np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces)))
+        found = taken(self._ids, self._starts, np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces)))
+        self._forget(new)
+        return found
+
+    def _forget(self, new: list[str]) -> None:
+        """Take the long ones of ``new``, which lie at its end, out of the table."""
+        while new and _is_long(new[-1]):
+            del self._place[new.pop()]
+        self._starts = self._starts[:len(self._place) + 1]
+        self._ids = self._ids[:self._starts[-1]]
+
+
+def _is_long(piece: str) -> bool:
+    return len(piece) > LONGEST_KEPT
 
 
 def taken(ids: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

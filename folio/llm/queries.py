@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import (byte_bpe, mixing, near_duplicates, quality, templates, token_files, top_products, toxicity,
-                       urls, warc)
+from folio.llm import (byte_bpe, collocations, importance, mixing, near_duplicates, packing, quality, templates,
+                       token_files, top_products, toxicity, urls, warc)
 from folio.sources.scratch import written
 from folio.sources.tables import read_table
 
@@ -94,3 +94,20 @@ def nearest_products(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select(
         F.col("vec_id").alias("id"), top_products.integer_vector(F.col("embedding")).alias("vector"))
     return top_products.top_products(vectors.where(F.col("id") % 100 == 0), vectors)
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words stand together most above chance."""
+    return collocations.mine_phrases(read_table(spark, root, "documents"))
+
+
+def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a draw of five in a hundred by it."""
+    docs, target = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    return importance.draw_documents(docs, target).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as packed training sequences and read back where each piece lies."""
+    path = _tokenizer_file("byte_bpe_50k.json", tokenizers)
+    return packing.piece_digests(packing.pack_documents(read_table(spark, root, "documents"), path))

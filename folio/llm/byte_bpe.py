@@ -80,12 +80,17 @@ class PairTable:
         return np.where((left.ravel() < 0) | (right.ravel() < 0), NONE, ranks).reshape(shape)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a vocabulary file, which has one base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class ByteBpe:
-    """A byte-level BPE vocabulary read from a file of base64 tokens and their ranks."""
+    """A byte-level BPE vocabulary."""
 
     def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        with open(ranks_path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks = read_ranks(ranks_path)
         self._split = regex.compile(pattern).findall
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(self.ranks[token[:i]], self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
@@ -182,8 +187,7 @@ class TokenBytes:
     """The bytes of every token end to end, all that decoding needs of a vocabulary."""
 
     def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as lines:
-            tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
         each = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
         self._bytes = np.frombuffer(b"".join(each), np.uint8)
         self._starts = np.concatenate([[0], np.cumsum(list(map(len, each)))])

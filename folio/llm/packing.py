@@ -12,9 +12,8 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from folio.llm.byte_bpe import by_size, spaced_words
-from folio.llm.pieces import PieceEncoder, encode_words
+from folio.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from folio.sources.scratch import written
 
 SEQUENCE_TOKENS = 2048
@@ -35,18 +33,20 @@ ROWS_AT_ONCE = 4096
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+def _encoder(ranks_path: str) -> Callable[[str], np.ndarray]:
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(path)
+    ranks = read_ranks(ranks_path)
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
+    def encode(text: str) -> np.ndarray:
+        try:
+            return library.encode_to_numpy(text)
+        except ValueError:
+            # The library can't split very long runs of white space.
+            return ByteBpe(ranks_path).encode(pa.array([text]))[0]
 
-    return PieceEncoder(encode)
+    return encode
 
 
 def cost(tokens, width: int = MODEL_WIDTH):
@@ -126,15 +126,16 @@ def _powers_of_two(n: int) -> list[int]:
     return [1 << bit for bit in reversed(range(n.bit_length())) if n >> bit & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, size: int = SEQUENCE_TOKENS,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The packed sequences of ``docs`` as a written table with one row per piece of a document.
 
     Columns: ``doc_id``; ``start``, the document's tokens before the piece; ``ids``, its
     token ids as little-endian unsigned 32-bit integers; ``doc_tokens``; ``sequence_id``
-    and the piece's ``offset`` there.  A document's tokens are those of the byte-level
-    tokenizer file ``tokenizer_path``, which every executor can read, closed by
-    ``end_id``; a null or empty text has only that.  Rows without an id and repeated rows
+    and the piece's ``offset`` there.  A document's tokens are those of the
+    byte-level vocabulary in ``ranks_path``, which every executor can read, closed by
+    ``end_id``; a null or empty text has only that.  A special token's name in a text is
+    ordinary text.  Rows without an id and repeated rows
     are packed like all others.  ``size`` must be a power of two.
 
     Sequences hold documents that lie near each other in ``docs``; shuffle a sorted table first.
@@ -144,7 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size:
                          *[StructField(name, LongType()) for name in ("doc_tokens", "sequence_id", "offset")]])
 
     def pack(batches):
-        encoder, waiting, kind = _tokenizer(tokenizer_path), _Round(size), None
+        encode, waiting, kind = _encoder(ranks_path), _Round(size), None
         next_id = TaskContext.get().partitionId() << 40
 
         def placed(rooms: list[int]):
@@ -161,14 +162,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size:
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for start, stop in by_size(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                flat, counts = encode_words(encoder, spaced_words(part.column(1).fill_null("")))
-                ends = np.cumsum(counts)
-                for id_, n, end in zip(part.column(0).to_pylist(), counts.tolist(), ends.tolist()):
-                    waiting.add(id_, np.append(flat[end - n:end], np.int32(end_id)))
-                    if waiting.tokens >= ROUND_TOKENS:
-                        yield from placed([size] * (waiting.tokens // size))
+            for id_, text in zip(*batch.columns):
+                waiting.add(id_.as_py(), np.append(encode(text.as_py() or "").astype(np.int32), np.int32(end_id)))
+                if waiting.tokens >= ROUND_TOKENS:
+                    yield from placed([size] * (waiting.tokens // size))
         if waiting.tokens:
             yield from placed([size] * (waiting.tokens // size) + _powers_of_two(waiting.tokens % size))
 

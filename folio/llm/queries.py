@@ -109,5 +109,5 @@ def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as packed training sequences and read back where each piece lies."""
-    path = _tokenizer_file("byte_bpe_50k.json", tokenizers)
+    path = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
     return packing.piece_digests(packing.pack_documents(read_table(spark, root, "documents"), path))

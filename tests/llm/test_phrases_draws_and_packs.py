@@ -102,8 +102,10 @@ def test_smallest_key_is_exact_at_every_rank(spark):
 def test_packs_hold_every_token_once_and_without_padding(spark, rows):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    library = Tokenizer.from_file(path)
+    folder = os.environ["TOKENIZER_DIR"]
+    path, library = os.path.join(folder, "byte_bpe_50k.tiktoken"), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    rows = [*rows, (900, "it's <|endoftext|> é漢字😀\u00a0 \x85x", "en", 1, "x", None), (901, "a" + "\n" * 1_000_000 + " b  ", "en", 1, "x", None)]
     packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), path)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for p in packed.collect():

@@ -74,7 +74,11 @@ def review_category(length: Column) -> Column:
 
 
 def clean_books(raw: DataFrame) -> DataFrame:
-    """Typed silver book columns plus the landing columns that order versions."""
+    """Typed silver book columns plus the landing columns that order versions.
+
+    ``exact_rating`` is the rating as written, which a double can't always hold; silver
+    doesn't keep it.
+    """
     isbn = trim_spaces("isbn")
     isbn13 = trim_spaces("isbn13")
     ratings = plain_integer("ratings_count", "bigint")
@@ -86,6 +90,7 @@ def clean_books(raw: DataFrame) -> DataFrame:
         F.transform("authors", lambda a: a["name"]).alias("author_names"),
         F.transform("authors", lambda a: a["id"]).alias("author_ids"),
         in_range(plain_double("average_rating"), 1.0, 5.0).alias("average_rating"),
+        plain_decimal("average_rating").alias("exact_rating"),
         F.when(ratings < 0, F.lit(0).cast("bigint")).otherwise(ratings).alias("ratings_count"),
         plain_integer("text_reviews_count", "bigint").alias("text_reviews_count"),
         in_range(plain_integer("publication_year", "int"), 1000, 2100).alias("publication_year"),

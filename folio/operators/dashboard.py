@@ -50,10 +50,14 @@ def books_per_year(books: DataFrame, since: int = 1950) -> DataFrame:
 
 
 def rating_histogram(books: DataFrame, bins: int = 50) -> DataFrame:
-    """Equal-width histogram of ``average_rating`` over [1, 5], computed in exact decimals."""
-    exact = F.col("average_rating").cast("decimal(20,17)")
+    """Equal-width histogram of ``average_rating`` over [1, 5], computed in exact decimals.
+
+    Books that carry an ``exact_rating`` are placed by it.
+    """
+    rating = "exact_rating" if "exact_rating" in books.columns else "average_rating"
+    exact = F.col(rating).cast("decimal(20,18)")
     raw_bin = F.floor((exact - F.lit(1)) * F.lit(bins) / F.lit(4)) + F.lit(1)
-    b = F.least(raw_bin, F.lit(bins)).cast("int")
+    b = F.greatest(F.least(raw_bin, F.lit(bins)), F.lit(1)).cast("int")
     counted = (
         books.where(F.col("average_rating").isNotNull())
         .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("books"))

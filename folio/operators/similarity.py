@@ -46,10 +46,11 @@ def unit_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") -> Data
     )
 
 
-def _best(left: np.ndarray, right: np.ndarray, k: int, left_keys=None, right_keys=None):
+def best_pairs(left: np.ndarray, right: np.ndarray, k: int, left_keys=None, right_keys=None, without=None):
     """Positions ``(left, right)`` and products of each left vector's ``k`` best right ones.
 
-    Pairs with equal keys are left out.  A matrix product finds the candidates; they are
+    Pairs with equal keys are left out, and those at the positions ``without``, two arrays
+    sorted by the first.  A matrix product finds the candidates; they are
     then summed in a fixed order, so equal vectors score the same in every block and ties
     go to the earlier right vector.
     """
@@ -59,6 +60,9 @@ def _best(left: np.ndarray, right: np.ndarray, k: int, left_keys=None, right_key
         scores = part @ right.T
         if left_keys is not None:
             scores[left_keys[start:start + SLICE, None] == right_keys[None, :]] = -np.inf
+        if without is not None:
+            among = slice(*np.searchsorted(without[0], (start, start + SLICE)))
+            scores[without[0][among] - start, without[1][among]] = -np.inf
         at = max(scores.shape[1] - k, 0)
         least = np.partition(scores, at, axis=1)[:, at] - 1e-9
         rows, cols = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
@@ -91,7 +95,7 @@ def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
         if asked.empty or held.empty:
             return pd.DataFrame({"probe_id": [], "book_id": [], "similarity": []})
         held = held.sort_values("book_id", kind="stable")
-        rows, cols, similarity = _best(np.stack(asked["u"].to_numpy()), np.stack(held["u"].to_numpy()), k)
+        rows, cols, similarity = best_pairs(np.stack(asked["u"].to_numpy()), np.stack(held["u"].to_numpy()), k)
         return pd.DataFrame({"probe_id": asked["probe_id"].to_numpy()[rows],
                              "book_id": held["book_id"].to_numpy()[cols], "similarity": similarity})
 
@@ -132,7 +136,7 @@ def _bucket_top_k(k: int):
         pdf = pdf.sort_values("book_id", kind="stable")
         ids, u = pdf["book_id"].to_numpy(), np.stack(pdf["u"].to_numpy())
         keys = pd.factorize(ids)[0]
-        rows, cols, similarity = _best(u, u, k, keys, keys)
+        rows, cols, similarity = best_pairs(u, u, k, keys, keys)
         return pd.DataFrame({"book_id": ids[rows], "neighbour_id": ids[cols], "similarity": similarity})
 
     return top_k

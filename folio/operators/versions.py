@@ -42,16 +42,6 @@ def processing_times(raw: DataFrame) -> DataFrame:
     return raw.groupBy("ingestion_date").agg(F.max("landed_at").alias("processing_timestamp"))
 
 
-def _with_processing_time(
-    silver: DataFrame, raw: DataFrame, processed_at: Column | None, columns: Sequence[str]
-) -> DataFrame:
-    if processed_at is not None:
-        stamped = silver.withColumn("processing_timestamp", processed_at.cast("timestamp"))
-    else:
-        stamped = silver.join(processing_times(raw), "ingestion_date")
-    return stamped.select(*columns)
-
-
 def silver_columns(entity: str) -> list[str]:
     """Silver column order: the entity's columns with ``processing_timestamp`` after the date."""
     cols = list(COLUMNS_OF[entity])
@@ -59,20 +49,57 @@ def silver_columns(entity: str) -> list[str]:
     return cols[:at] + ["processing_timestamp"] + cols[at:]
 
 
-def silver_table(entity: str, raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """The silver table of one entity: one row per (``ingestion_date``, id) of ``raw``.
+def stored_columns(entity: str) -> list[str]:
+    """Silver columns and those that order a record's versions, which silver files keep for later merges."""
+    return silver_columns(entity) + [c for c in VERSION_ORDER if c not in COLUMNS_OF[entity] and entity != "genres"]
+
+
+def _newest(entity: str, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One of ``versions`` for each landing date and id; a genre takes its smallest non-null name."""
+    key = ["ingestion_date", KEY_OF[entity]]
+    if entity == "genres":
+        return versions.groupBy(*key).agg(F.min("name").alias("name"))
+    return latest_version(versions, key, columns)
+
+
+def silver_versions(entity: str, raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """The silver rows of ``raw`` with :func:`stored_columns`: one for each landing date and id.
 
     Books, authors and reviews keep the newest cleaned version per group.  For
     genres the name is the smallest non-null space-trimmed name in code-point
     order.  ``processed_at`` overrides the per-date processing stamp.
     """
-    key = KEY_OF[entity]
-    cleaned = CLEANERS[entity](raw)
-    if entity == "genres":
-        silver = cleaned.groupBy("ingestion_date", key).agg(F.min("name").alias("name"))
+    columns = [c for c in stored_columns(entity) if c != "processing_timestamp"]
+    silver = _newest(entity, CLEANERS[entity](raw), columns)
+    if processed_at is not None:
+        stamped = silver.withColumn("processing_timestamp", processed_at.cast("timestamp"))
     else:
-        silver = latest_version(cleaned, ["ingestion_date", key], COLUMNS_OF[entity])
-    return _with_processing_time(silver, raw, processed_at, silver_columns(entity))
+        stamped = silver.join(processing_times(raw), "ingestion_date")
+    return stamped.select(*stored_columns(entity))
+
+
+def merged_versions(entity: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Silver rows that result when the records behind ``stored`` and ``new`` land together.
+
+    Both hold :func:`stored_columns`.  Every date takes the later of its processing stamps.
+    """
+    both = stored.unionByName(new)
+    stamps = both.groupBy("ingestion_date").agg(F.max("processing_timestamp").alias("processing_timestamp"))
+    columns = [c for c in stored_columns(entity) if c != "processing_timestamp"]
+    newest = _newest(entity, both.drop("processing_timestamp"), columns)
+    return newest.join(stamps, "ingestion_date").select(*stored_columns(entity))
+
+
+def silver_table(entity: str, raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """The silver table of one entity: one row per (``ingestion_date``, id) of ``raw``."""
+    return silver_versions(entity, raw, processed_at).select(*silver_columns(entity))
+
+
+def current_from_silver(entity: str, stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest version of every non-null id over all dates of a silver table read with :func:`stored_columns`."""
+    key = KEY_OF[entity]
+    wanted = list(COLUMNS_OF[entity]) if columns is None else [key] + [c for c in columns if c != key]
+    return latest_version(stored.where(F.col(key).isNotNull()), [key], wanted)
 
 
 def current_table(

@@ -38,7 +38,7 @@ def books_per_year(spark: SparkSession, root: str, since: int = 1950) -> DataFra
 
 def rating_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     """Histogram of current books' average rating in ``bins`` equal bins over 1 to 5."""
-    return ops.rating_histogram(_books(spark, root, "average_rating"), bins)
+    return ops.rating_histogram(_books(spark, root, "average_rating", "exact_rating"), bins)
 
 
 def top_languages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import approx as approx_ops
 from folio.operators import similarity as sim_ops
+from folio.operators.recommend import recommend_books
 from folio.plans.catalog import current
 from folio.sources.tables import read_table
 
@@ -22,6 +23,12 @@ def book_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return sim_ops.book_neighbours(read_table(spark, root, "book_vectors"), k)
 
 
+def reader_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every reader the ``k`` unread books closest to those they rated highly (approximate)."""
+    reviews = current(spark, root, "reviews", ["user_id", "book_id", "rating"])
+    return recommend_books(reviews, read_table(spark, root, "book_vectors"), k)
+
+
 def approx_distinct_readers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readers (counted exactly) and review count per reviewed book."""
     return approx_ops.approx_distinct_readers(current(spark, root, "reviews", ["book_id", "user_id"]))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.versions import silver_table
+from folio.operators.clean import KEY_OF
+from folio.operators.versions import silver_versions
 from folio.plans.catalog import (
     SILVER_AUTHORS_SQL,
     SILVER_BOOKS_SQL,
     SILVER_GENRES_SQL,
     SILVER_REVIEWS_SQL,
 )
+from folio.plans.ingestion import land_batches
 from folio.plans.session import use_utc
+from folio.sources import evolving
 from folio.sources.bronze import read_landed
+from folio.sources.responses import batch_date, response_records
 from folio.sources.scratch import fresh_dir
 from folio.sources.silver import read_silver, write_silver
-from folio.sources.tables import ENTITIES, RECORD_TABLES, read_records
+from folio.sources.tables import ENTITIES, RECORD_TABLES, read_records, read_table
 
 RUN_ORDER = ENTITIES
 
@@ -33,7 +39,7 @@ def build_silver(
     raw = read_records(spark, root, entity)
     if dates is not None:
         raw = raw.where(F.col("ingestion_date").isin(list(dates)))
-    write_silver(spark, silver_table(entity, raw), silver_root, entity)
+    write_silver(spark, silver_versions(entity, raw), silver_root, entity)
     out = read_silver(spark, silver_root, entity)
     if dates is not None:
         out = out.where(F.col("ingestion_date").isin(list(dates)))
@@ -43,7 +49,7 @@ def build_silver(
 def silver_from_bronze(spark: SparkSession, bronze_root: str, entity: str, silver_root: str, dates=None) -> DataFrame:
     """Silver rows of one entity from landed envelopes, written for the dates they cover; the whole table."""
     use_utc(spark)
-    write_silver(spark, silver_table(entity, read_landed(spark, bronze_root, entity, dates)), silver_root, entity)
+    write_silver(spark, silver_versions(entity, read_landed(spark, bronze_root, entity, dates)), silver_root, entity)
     return read_silver(spark, silver_root, entity)
 
 
@@ -67,6 +73,56 @@ def silver_genres(spark: SparkSession, root: str, silver_root: str | None = None
     return build_silver(spark, root, "genres", silver_root or fresh_dir(spark, "silver"))
 
 
+# What stands for each entity's name or text, rating and count in a listing of all entities.
+LISTED = {
+    "books": ("title", "average_rating", "ratings_count"),
+    "authors": ("name", "average_rating", "ratings_count"),
+    "reviews": ("review_text", "rating", "likes_count"),
+    "genres": ("name", None, None),
+}
+
+
+def _listed(silver: DataFrame, entity: str) -> DataFrame:
+    label, rating, amount = LISTED[entity]
+
+    def column(name: str | None, kind: str, alias: str):
+        return (F.col(name) if name in silver.columns else F.lit(None)).cast(kind).alias(alias)
+
+    return silver.select(
+        F.lit(entity).alias("entity"), "ingestion_date", F.col(KEY_OF[entity]).alias("record_id"), F.col(label).alias("label"),
+        column("author_names", "array<string>", "author_names"), column(rating, "double", "rating"),
+        column(amount, "bigint", "amount"), column("ingestion_timestamp", "timestamp", "ingestion_timestamp"))
+
+
+def responses_to_silver(
+    spark: SparkSession, root: str, bronze_root: str | None = None, silver_root: str | None = None
+) -> DataFrame:
+    """From saved API responses to silver: gate the fetch batches, land the accepted ones as JSON, clean what landed.
+
+    Writes the envelopes and all four silver tables, and returns the silver rows of all
+    entities under common names.  Running it again leaves the same rows.
+    """
+    use_utc(spark)
+    bronze_root, silver_root = bronze_root or fresh_dir(spark, "bronze"), silver_root or fresh_dir(spark, "silver")
+    land_batches(read_table(spark, root, "batch_responses"), bronze_root)
+    return reduce(DataFrame.unionByName, (
+        _listed(silver_from_bronze(spark, bronze_root, entity, silver_root), entity) for entity in RUN_ORDER))
+
+
+def evolved_silver_books(spark: SparkSession, root: str, silver_root: str | None = None, dates=None) -> DataFrame:
+    """Silver books of responses whose fields change over time, read back as one table.
+
+    Every date's files have only the fields that its records carry, in silver's types
+    whatever type the API gave them.  ``dates`` limits the run; other dates' files stay.
+    """
+    responses = read_table(use_utc(spark), root, "batch_responses")
+    if dates is not None:
+        responses = responses.where(batch_date().isin(list(dates)))
+    target = silver_root or fresh_dir(spark, "evolving-books")
+    evolving.write_books(response_records(responses), target)
+    return evolving.read_books(spark, target)
+
+
 def bronze_to_silver_run(
     spark: SparkSession, root: str, silver_root: str | None = None, dates=None
 ) -> DataFrame:
@@ -105,6 +161,7 @@ FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
 # catalog module; the imports above make it available beside these jobs too.
 __all__ = [
     "BRONZE_TO_SILVER_RUN_SQL", "SILVER_AUTHORS_SQL", "SILVER_BOOKS_SQL", "SILVER_GENRES_SQL",
-    "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "silver_authors",
+    "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "evolved_silver_books",
+    "responses_to_silver", "silver_authors",
     "silver_books", "silver_from_bronze", "silver_genres", "silver_reviews",
 ]

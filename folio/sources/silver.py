@@ -9,19 +9,22 @@ dates and leaves every other date alone:
   folders of rewritten dates that the new rows no longer fill are emptied, so a
   language that vanished from a date disappears with it.
 
+Files also keep what orders a record's versions (landing time, file and position), so
+that records landing later can be merged into a date without reading its landing again.
+
 Plain Parquet overwrite is not atomic: a reader listing a date while it is being
 replaced can see it empty or partly written.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from folio.operators.versions import silver_columns
+from folio.operators.versions import silver_columns, stored_columns
 
 PARTITIONS = {
     "books": ["ingestion_date", "language_code"],
@@ -53,9 +56,14 @@ SCHEMAS = {
     "genres": "genre_id string, name string, ingestion_date date, processing_timestamp timestamp",
 }
 
+VERSION_FIELDS = "landed_at timestamp, source_file string, record_pos int"
+
 # A folder name cannot tell an empty language code from a missing one, so files hold the code as well.
 EXACT_LANGUAGE = "exact_language_code"
 
+# The write a file comes from.
+WRITTEN_BY = "written_by"
+
 
 def table_dir(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{entity}"
@@ -63,55 +71,52 @@ def table_dir(root: str, entity: str) -> str:
 
 def write_silver(spark: SparkSession, silver: DataFrame, root: str, entity: str) -> None:
     """Write the silver rows of ``entity``, replacing only the dates they cover."""
-    target = table_dir(root, entity)
-    parts = PARTITIONS[entity]
+    target, parts, run = table_dir(root, entity), PARTITIONS[entity], uuid.uuid4().hex
     if "language_code" in parts:
         silver = silver.withColumn(EXACT_LANGUAGE, F.col("language_code"))
-    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (silver.hint("rebalance", *parts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(target))
-        if len(parts) > 1:
-            _clear_stale_partitions(spark, silver, target, entity)
-    finally:
-        silver.unpersist()
+    (silver.withColumn(WRITTEN_BY, F.lit(run)).hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(target))
+    if len(parts) > 1:
+        _clear_stale_partitions(spark, target, entity, run)
 
 
-def _clear_stale_partitions(spark: SparkSession, silver: DataFrame, target: str, entity: str) -> None:
-    """Empty the sub-partitions of rewritten dates that the new rows no longer fill.
+def _clear_stale_partitions(spark: SparkSession, target: str, entity: str, run: str) -> None:
+    """Empty the sub-partitions of rewritten dates that the write ``run`` didn't fill.
 
     Dynamic overwrite replaces each (date, language) it writes; a language that
-    vanished from a rewritten date would otherwise keep its old rows.  Only the
-    rewritten dates are listed (partition pruning), and each stale folder is
+    vanished from a rewritten date would otherwise keep its old rows.  The files say
+    which write they come from, so only that column is read, and each stale folder is
     overwritten by Spark with an empty file of the table's schema.
     """
-    new_pairs = silver.select("ingestion_date", "language_code").distinct()
-    dates = [r[0] for r in new_pairs.select("ingestion_date").distinct().collect()]
-    if not dates:
-        return
-    existing = (
-        spark.read.schema(SCHEMAS[entity]).option("basePath", target).parquet(target)
-        .where(F.col("ingestion_date").isin(dates))
-        .select("ingestion_date", "language_code",
-                F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("dir"))
-        .distinct()
-    )
-    fresh = new_pairs.select(F.col("ingestion_date").alias("_d"), F.nullif("language_code", F.lit("")).alias("_l"))
-    same = (F.col("ingestion_date") == F.col("_d")) & F.col("language_code").eqNullSafe(F.col("_l"))
-    stale = existing.join(fresh, same, "left_anti")
-    empty = spark.createDataFrame([], silver.drop(*PARTITIONS[entity]).schema)
+    folders = (_read(spark, target, entity)
+               .select("ingestion_date", WRITTEN_BY, F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("dir"))
+               .distinct())
+    rewritten = folders.where(F.col(WRITTEN_BY) == run).select("ingestion_date").distinct()
+    stale = folders.where(F.col(WRITTEN_BY) != run).join(rewritten, "ingestion_date", "left_semi")
+    empty = _read(spark, target, entity).drop(*PARTITIONS[entity]).limit(0)
     for row in stale.select("dir").distinct().collect():
         # File paths come back as URIs; the folder on disk is the decoded path.
         empty.write.mode("overwrite").parquet(unquote(row["dir"]))
 
 
+def _read(spark: SparkSession, target: str, entity: str) -> DataFrame:
+    schema = f"{SCHEMAS[entity]}, {WRITTEN_BY} string"
+    if entity != "genres":
+        schema += f", {VERSION_FIELDS}"
+    if "language_code" in PARTITIONS[entity]:
+        schema += f", {EXACT_LANGUAGE} string"
+    return spark.read.schema(schema).option("basePath", target).parquet(target)
+
+
+def read_stored(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The silver table of ``entity`` with the columns that order versions."""
+    df = _read(spark, table_dir(root, entity), entity)
+    if "language_code" in PARTITIONS[entity]:
+        df = df.withColumn("language_code", F.col(EXACT_LANGUAGE))
+    return df.select(*stored_columns(entity))
+
+
 def read_silver(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The silver table of ``entity`` with its declared schema and column order."""
-    exact = "language_code" in PARTITIONS[entity]
-    schema = SCHEMAS[entity] + (f", {EXACT_LANGUAGE} string" if exact else "")
-    df = (spark.read.schema(schema).option("basePath", table_dir(root, entity))
-          .parquet(table_dir(root, entity)))
-    if exact:
-        df = df.withColumn("language_code", F.col(EXACT_LANGUAGE))
-    return df.select(*silver_columns(entity))
+    return read_stored(spark, root, entity).select(*silver_columns(entity))

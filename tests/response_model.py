@@ -9,11 +9,31 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-
-from folio.operators.validation import EXPECTED_FIELDS, REQUIRED, RULES, TYPES
+import re
 
 LISTS = ("books", "authors", "reviews", "genres")
 
+REQUIRED = {"books": "id title isbn authors".split(), "authors": ["id", "name"], "reviews": ["id", "book_id", "rating"], "genres": ["id", "name"]}
+
+# Fields that need a certain JSON type wherever they stand.
+KINDS = {
+    "id": "integer string", "book_id": "integer string", "title": "string", "name": "string", "isbn": "string",
+    "average_rating": "integer float", "rating": "integer float", "ratings_count": "integer", "works_count": "integer",
+    "likes_count": "integer", "publication_year": "integer string",
+}
+TYPED = {"books": "id title isbn average_rating ratings_count publication_year", "authors": "id name works_count",
+         "reviews": "id book_id rating likes_count", "genres": "id name"}
+RANGED = {"books": ["average_rating", "ratings_count", "isbn"], "authors": ["works_count"], "reviews": ["rating", "likes_count"], "genres": []}
+
+COMMON = ["ingestion_timestamp", "source"]
+EXPECTED_FIELDS = {
+    "books": ("id title isbn isbn13 authors average_rating ratings_count text_reviews_count publication_year publication_month "
+              "publication_day publisher description image_url num_pages language_code").split() + COMMON,
+    "authors": "id name about born_at hometown image_url works_count average_rating ratings_count".split() + COMMON,
+    "reviews": "id book_id user_id rating body review_text created_at updated_at likes_count".split() + COMMON,
+    "genres": ["id", "name", "description"],
+}
+
 
 def _load(body):
     try:
@@ -60,15 +80,14 @@ def _is(v, kind):
     return isinstance(v, str)
 
 
-def _rule(kind, v):
+def _rule(field, v):
+    """Whether a value keeps its field's rule; None if it can't be read as a number."""
     try:
-        if kind == "one_to_five":
+        if field.endswith("rating"):
             return 1 <= float(v) <= 5
-        if kind == "not_negative":
-            if isinstance(v, str):
-                s = v.strip()
-                if not s or not s.lstrip("+-").isdigit() or s.count("-") + s.count("+") > 1:
-                    raise ValueError(v)
+        if field.endswith("_count"):
+            if isinstance(v, str) and not re.fullmatch("[+-]?[0-9]+", v):
+                return None
             return int(v) >= 0
         return len(str(v)) in (10, 13) or v == ""
     except (TypeError, ValueError, OverflowError):
@@ -84,15 +103,15 @@ def violations(responses):
         for f in REQUIRED[entity]:
             if rec.get(f) is None:
                 out.add((rid, pos, f, "missing"))
-        for f, kinds in TYPES[entity].items():
+        for f in TYPED[entity].split():
             v = rec.get(f)
-            if v is not None and not any(_is(v, k) for k in kinds):
+            if v is not None and not any(_is(v, k) for k in KINDS[f].split()):
                 out.add((rid, pos, f, "wrong_type"))
-        for f, kind in RULES[entity].items():
+        for f in RANGED[entity]:
             v = rec.get(f)
             if v is None:
                 continue
-            ok = _rule(kind, v)
+            ok = _rule(f, v)
             if ok is None:
                 out.add((rid, pos, f, "rule_error"))
             elif not ok:

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same
 
-MODULES = ("catalog", "dashboard", "gold", "quality", "search", "silver")
+MODULES = ("catalog", "dashboard", "gold", "quality", "search", "silver", "trends")
 
 
 def _cases():

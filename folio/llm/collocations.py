@@ -6,9 +6,9 @@ A ROLLUP over the columns then sums them to every shorter prefix, so one count o
 windows gives the counts of all phrases of one to five words.
 
 Most windows of a large corpus are unlike any other, but a phrase can't be frequent
-unless each pair of words in it is.  A first pass therefore counts hashed words and
-pairs and marks the frequent ones in a bitmap of fixed size, and a window is padded from
-the first pair without a mark on.  A mark set by another pair's hash only makes a window
+unless each run of two and three words in it is.  First passes therefore count hashed
+runs and mark the frequent ones in a bitmap of fixed size, and a window is padded from
+the first run without a mark on.  A mark set by another run's hash only makes a window
 longer, so the counts of frequent phrases stay exact.
 """
 
@@ -27,7 +27,6 @@ from folio.sources.scratch import written
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-SLICE_BYTES = 1 << 23
 MARK_BITS = 26
 BITMAP_BITS = 1 << 15
 
@@ -38,58 +37,86 @@ PADDING = ""
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashed(words: Words, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every word, and of every word with the next, apart for each language."""
+def _later(values: np.ndarray, n: int) -> np.ndarray:
+    """For each place the value ``n`` places on, or zero at the end."""
+    return np.append(values[n:], np.zeros(min(n, len(values)), values.dtype))
+
+
+def _runs(words: Words, langs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and three words: a hash of the run from each word on, apart for each language, and whether it is one."""
     of_lang = pd.util.hash_array(langs, categorize=False)[words.text]
     each = pd.util.hash_array(words.distinct.to_numpy(zero_copy_only=False), categorize=False)[words.code] ^ of_lang
-    pair = (each[:-1] * _MIX + each[1:]) * _MIX
-    return each * _MIX, np.append(pair ^ pair >> np.uint64(32), np.uint64(0)) * _MIX
+    hashes, is_run = each * _MIX, np.ones(len(each), bool)
+    found = [(hashes, is_run)]
+    for n in (1, 2):
+        hashes = (hashes ^ hashes >> np.uint64(32)) * _MIX + _later(each, n)
+        hashes, is_run = (hashes ^ hashes >> np.uint64(32)) * _MIX, is_run & _later(words.joined, n - 1)
+        found.append((hashes, is_run))
+    return found
 
 
 def _sliced(batches):
     """Words and languages of the batches' texts (``lang, text``), in slices of bounded size."""
     for batch in batches:
-        for start, stop in by_size(batch.column(1), SLICE_BYTES):
+        for start, stop in by_size(batch.column(1)):
             part = batch.slice(start, stop - start)
             words = split_words(part.column(1), KINDS)
             if len(words.code):
                 yield words, part.column(0).to_numpy(zero_copy_only=False)
 
 
-def frequent_marks(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
-    """A bitmap with the hash of every word and pair of neighbours found ``min_count`` times."""
-    def count(batches):
-        for words, langs in _sliced(batches):
-            each, pair = _hashed(words, langs)
-            hashes, n = np.unique(np.concatenate([each, pair[words.joined]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - MARK_BITS)
+    return marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+
 
-    counts = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+def _marks(counts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap of the hashes that ``counts`` (``hash, n``) adds up to ``min_count``."""
     # The bitmap functions count from 1.
     mark = F.shiftrightunsigned("hash", 64 - MARK_BITS) + 1
-    marked = counts.where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(mark).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    marked = (counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+              .groupBy(F.bitmap_bucket_number(mark).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")))
     marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for part, bits in marked.collect():
         marks[(part - 1) * BITMAP_BITS // 8:part * BITMAP_BITS // 8] = np.frombuffer(bits, np.uint8)
     return marks
 
 
-def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - MARK_BITS)
-    return marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+def frequent_marks(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
+    """A bitmap with the hash of every run of one to three words found ``min_count`` times.
+
+    Runs of three are counted only where both pairs in them are frequent.
+    """
+    def counted(hashes: np.ndarray) -> pa.RecordBatch:
+        each, n = np.unique(hashes, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    def short(batches):
+        for words, langs in _sliced(batches):
+            yield counted(np.concatenate([hashes[is_run] for hashes, is_run in _runs(words, langs)[:2]]))
+
+    marks = _marks(texts.mapInArrow(short, "hash bigint, n bigint"), min_count)
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def long(batches):
+        for words, langs in _sliced(batches):
+            _, (pairs, _), (hashes, is_run) = _runs(words, langs)
+            frequent = _is_marked(shared.value, pairs)
+            yield counted(hashes[is_run & frequent & _later(frequent, 1)])
+
+    return marks | _marks(texts.mapInArrow(long, "hash bigint, n bigint"), min_count)
 
 
 def _windows(words: Words, langs: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
     """The distinct windows of a slice with their numbers."""
-    each, pair = _hashed(words, langs)
-    goes_on = words.joined & _is_marked(marks, pair)
-    padding = len(words.distinct)
-    codes = np.append(words.code, np.full(MAX_WORDS, padding))
-    within, columns = _is_marked(marks, each), []
+    within, pairs, triples = (is_run & _is_marked(marks, hashes) for hashes, is_run in _runs(words, langs))
+    padding, columns = len(words.distinct), []
     for lead in range(MAX_WORDS):
-        columns.append(np.where(within, codes[lead:lead + len(within)], padding))
-        within = within & np.append(goes_on[lead:], np.zeros(lead, bool))
+        if lead:
+            within = within & _later(pairs, lead - 1)
+        if lead > 1:
+            within = within & _later(triples, lead - 2)
+        columns.append(np.where(within, _later(words.code, lead), padding).astype(np.int32))
     lang_code, lang_names = pd.factorize(langs)
     key, span = lang_code[words.text].astype(np.int64), len(lang_names)
     for column in columns:

@@ -56,6 +56,6 @@ def split_words(texts: pa.StringArray, kinds: np.ndarray) -> Words:
     spans = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     words = spans.take(pa.array(np.arange(0, len(cuts) - 1, 2))).dictionary_encode()
     text = np.searchsorted(offsets, starts, side="right") - 1
-    piece = np.cumsum(kind == BREAK)[starts]
+    piece = np.cumsum(kind == BREAK, dtype=np.int32)[starts]
     joined = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)
     return Words(words.dictionary, words.indices.to_numpy().astype(np.int64), text, joined)

@@ -31,8 +31,9 @@ from folio.sources.scratch import fresh_dir
 SHARD = "shard int, n_docs bigint, n_tokens bigint, width int, path string"
 NO_ID = np.iinfo(np.int64).min
 
-# Punctuation that ends a word; it holds no character that ends a special token.
-TAIL = r"([\pL\pN])([.,;:!?$*&#%]+)$"
+# Punctuation that ends a word; it holds no character that ends a special token.  Capitals
+# beyond ASCII don't count as a word's end, as one of them gets a mark of its own in lower case.
+TAIL = r"([\p{Ll}\p{Lt}\p{Lm}\p{Lo}\pNA-Z])([.,;:!?$*&#%]+)$"
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,8 @@ def test_token_files_match_the_tokenizer(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, start = Tokenizer.from_file(path), 0
-    docs = [(5, "Ünï  cödé\t\n it's 42!"), (-3, None), (9, ""), (7, "x" * 9000 + " end"), (8, "a\u00a0b e\u0301 \u0301")]
+    docs = [(5, "Ünï  cödé\t\n it's 42!"), (-3, None), (9, ""), (7, "x" * 9000 + " end"), (8, "a\u00a0b e\u0301 \u0301"),
+            (10, "DİYARBAKIR'DA İ; İ% Aİ. \u00c9! ok, A.")]
     read = {r["doc_id"]: r for r in token_files.read_token_files(token_files.write_token_files(spark.createDataFrame(docs, "doc_id long, text string"), path)).collect()}
     for id_, text in sorted(docs):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]

@@ -68,6 +68,16 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.5) ->
     return numbered.withColumn("target", F.least(F.col("weight") * level, limit).cast("double"))
 
 
+def with_slots(targets: DataFrame) -> DataFrame:
+    """``targets`` with ``n_blocks``, the blocks of each source, and ``n_slots``, how many of them the mix takes."""
+    blocks = F.least(F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(MIN_BLOCKS)), F.greatest("source_size", F.lit(1)))
+    slots = F.col("target") * F.col("n_blocks") / F.col("source_size")
+    # The quotient may be rounded up, which must not open one more slot.
+    most = (MAX_PASSES * F.col("n_blocks")).cast("double")
+    return targets.withColumn("n_blocks", blocks.cast("long")).withColumn(
+        "n_slots", F.when(F.col("source_size") == 0, 0.0).otherwise(F.least(slots, most)))
+
+
 def mix_schedule(targets: DataFrame) -> DataFrame:
     """The slots of the mix: ``slot, source_no, block``; ``targets`` has ``n_blocks`` and ``n_slots``."""
     total = targets.agg(F.sum("n_slots").alias("n"), F.count("*").alias("sources")).first()
@@ -103,14 +113,11 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, seed: int = 0,
     same rows and seed always give the same mix.
     """
     sizes = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                                word_count(F.col(text)).alias("size")), "document-sizes")
+                                word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("_digest")), "document-sizes")
     chunks = math.ceil(math.sqrt(sizes.count() + 1))
-    targets = source_targets(sizes, weights, share)
-    blocks = F.least(F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(MIN_BLOCKS)), F.greatest("source_size", F.lit(1)))
-    targets = targets.withColumn("n_blocks", blocks.cast("long")).withColumn(
-        "n_slots", F.when(F.col("source_size") == 0, 0.0).otherwise(F.col("target") * F.col("n_blocks") / F.col("source_size")))
+    targets = with_slots(source_targets(sizes, weights, share))
     targets = written(targets, "source-targets")
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64("doc_id", "_digest", F.lit(seed))
     known = targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "n_blocks")
     shuffled = (sizes.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                 .withColumn("_order", order).withColumn("_chunk", F.pmod("_order", F.lit(chunks))))

@@ -61,6 +61,12 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert got == {1: rows[0][1], 2: f"{short}\n{prose(2, 20)}", 3: "", 4: rows[3][1]}
 
 
+def test_different_words_never_count_as_repeated(spark):
+    words = "array_join(transform(sequence(1, 6000000), i -> hex(i)), ' ')"
+    docs = spark.sql(f"select {words} as text union all select concat({words}, ' 1 2 3') from range(1)")
+    assert sorted(r[0] for r in quality.text_statistics(docs).select("n_repeat_words").collect()) == [0, 6]
+
+
 def test_near_copies_share_a_class(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = near_duplicates.near_duplicate_classes(docs).collect()
@@ -97,6 +103,12 @@ def test_mix_meets_its_targets(spark):
     assert dict(zip(mixed.doc_id, mixed.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+def test_a_very_large_source_gets_no_extra_slot(spark):
+    sizes = [1_924_353_637, 10**12 + 7, 3 * 10**13 + 11, 1, 0]
+    slots = mixing.with_slots(spark.createDataFrame([(n, 2.0 * n) for n in sizes], "source_size long, target double")).collect()
+    assert all(r["n_slots"] == (2 * r["n_blocks"] if r["source_size"] else 0) for r in slots)
+
+
 def test_byte_tokens_equal_tiktoken_and_decode(spark, rows):
     import tiktoken
 

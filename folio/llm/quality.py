@@ -50,16 +50,23 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     # Each window's hash shares a long with its position, so one sort of plain longs
-    # brings equal windows together.
+    # brings equal windows together.  Of the few found, those that only agree in the bits
+    # left to the hash are sorted out by whole hashes.
     windows = F.expr(
         "case when n_words < 3 then cast(array() as array<bigint>) else sort_array(transform("
         "sequence(0, cast(n_words as int) - 3), i -> "
         "shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits) | cast(i as bigint))) end")
-    repeated = F.expr(
-        "sort_array(transform(filter(_windows, (x, i) -> "
+    alike = F.expr(
+        "transform(filter(_windows, (x, i) -> "
         "(i > 0 and shiftright(_windows[i - 1], _bits) = shiftright(x, _bits)) or "
         "(i < size(_windows) - 1 and shiftright(_windows[i + 1], _bits) = shiftright(x, _bits))), "
-        "x -> x & (shiftleft(1L, _bits) - 1)))")
+        "x -> x & (shiftleft(1L, _bits) - 1))")
+    hashed = F.expr(
+        "sort_array(transform(_alike, x -> named_struct('hash', xxhash64(_words[cast(x as int)], _words[cast(x as int) + 1], "
+        "_words[cast(x as int) + 2]), 'at', x)))")
+    repeated = F.expr(
+        "sort_array(transform(filter(_hashed, (x, i) -> (i > 0 and _hashed[i - 1].hash = x.hash) or "
+        "(i < size(_hashed) - 1 and _hashed[i + 1].hash = x.hash)), x -> x.at))")
     covered = F.expr(
         "aggregate(_repeated, named_struct('n', 0L, 'end', 0L), (a, x) -> "
         "named_struct('n', a.n + 3 - greatest(0L, a.end - x), 'end', x + 3)).n")
@@ -69,6 +76,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("_bits", F.ceil(F.log2(F.col("n_words") + 2)).cast("int"))
         .withColumn("_windows", windows)
+        .withColumn("_alike", alike)
+        .withColumn("_hashed", hashed)
         .withColumn("_repeated", repeated)
         .withColumn("n_repeat_words", covered)
         .withColumn("word_chars", F.length(F.concat_ws("", "_words")).cast("long"))
@@ -80,7 +89,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_bangs", F.size(F.filter("_words", lambda w: F.substring(w, -2, 2).isin("!!", "??", "!?", "?!"))).cast("long"))
         .withColumn("n_function_words", F.size(F.array_intersect(
             "_words", F.array(*[F.lit(w) for w in FUNCTION_WORDS]))).cast("long"))
-        .drop("_words", "_bits", "_windows", "_repeated", "_lines")
+        .drop("_words", "_bits", "_windows", "_alike", "_hashed", "_repeated", "_lines")
     )
 
 

@@ -27,6 +27,7 @@ from folio.sources.scratch import written
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
+HELD_WINDOWS = 1 << 19
 MARK_BITS = 26
 BITMAP_BITS = 1 << 15
 
@@ -131,6 +132,27 @@ def _windows(words: Words, langs: np.ndarray, marks: np.ndarray) -> pa.RecordBat
         ["lang", *WINDOW, "n"])
 
 
+def _combined(batches):
+    """``batches`` of windows with the numbers of equal ones added up, as far as ``HELD_WINDOWS`` rows allow."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > HELD_WINDOWS:
+            held = _added_up(held)
+            if len(held[0]) > HELD_WINDOWS // 2:
+                yield from held
+                held = []
+    yield from _added_up(held)
+
+
+def _added_up(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not batches:
+        return []
+    names = ["lang", *WINDOW]
+    table = pa.Table.from_batches(batches).group_by(names, use_threads=False).aggregate([("n", "sum")])
+    return table.select([*names, "n_sum"]).rename_columns([*names, "n"]).combine_chunks().to_batches()
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, lang: str = "lang", text: str = "text") -> DataFrame:
     """``lang, words, n`` of every phrase of up to five words found at least ``min_count`` times.
 
@@ -140,8 +162,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, lang: str = "lang
     marks = docs.sparkSession.sparkContext.broadcast(frequent_marks(texts, min_count))
 
     def count(batches):
-        for words, langs in _sliced(batches):
-            yield _windows(words, langs, marks.value)
+        yield from _combined(_windows(words, langs, marks.value) for words, langs in _sliced(batches))
 
     windows = texts.mapInArrow(count, ", ".join(["lang string", *[f"{w} string" for w in WINDOW], "n bigint"]))
     longest = windows.groupBy("lang", *WINDOW).agg(F.sum("n").alias("n"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from folio.functions.parsing import utc_timestamp
+from folio.sources.scratch import holds_dates
 from folio.sources.tables import RECORD_SCHEMAS
 
 RUN_SECONDS = 600
@@ -106,7 +107,7 @@ def write_envelopes(records: DataFrame, root: str) -> None:
 def replace_days(spark: SparkSession, records: DataFrame, root: str) -> None:
     """Write the envelopes of ``records``; those that earlier runs left on the same dates become empty."""
     placed = envelope_records(records)
-    if holds_envelopes(root):
+    if holds_dates(root):
         day = F.regexp_extract("path", r"^ingestion_date=([^/]+)", 1)
         earlier = read_envelopes(spark, root).where("record_count > 0").select("path", "entity")
         days = placed.select(day.alias("_day")).distinct()
@@ -116,15 +117,6 @@ def replace_days(spark: SparkSession, records: DataFrame, root: str) -> None:
     write_envelopes(placed, root)
 
 
-def holds_envelopes(root: str) -> bool:
-    """Whether anything has been landed under ``root``."""
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    dates = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    return any(info.base_name.startswith("ingestion_date=") for info in dates)
-
-
 def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Every envelope under ``root``: ``entity, path, record_count, data`` (record JSON texts)."""
     base = root.rstrip("/")
@@ -146,7 +138,7 @@ def read_landed(spark: SparkSession, root: str, entity: str, dates: Sequence[dat
     ``dates`` limits the read to the folders of some landing dates.  ``landed_at`` is
     the start of the run that landed a record, so writing a run again changes nothing.
     """
-    if not holds_envelopes(root):
+    if not holds_dates(root):
         return spark.createDataFrame([], RECORD_SCHEMAS[entity])
     base = root.rstrip("/")
     landed = (spark.read.schema(f"{ENVELOPE_SCHEMA}, ingestion_date date").option("multiLine", "true")

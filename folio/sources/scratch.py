@@ -46,3 +46,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def holds_dates(path: str) -> bool:
+    """Whether ``path`` has a folder of some ``ingestion_date``."""
+    from pyarrow import fs
+
+    filesystem, base = fs.FileSystem.from_uri(path)
+    found = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
+    return any(info.base_name.startswith("ingestion_date=") for info in found)
+
+
+def is_complete(path: str) -> bool:
+    """Whether a Spark write to ``path`` has finished."""
+    from pyarrow import fs
+
+    filesystem, base = fs.FileSystem.from_uri(path)
+    return filesystem.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type != fs.FileType.NotFound

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.versions import silver_columns, stored_columns
+from folio.sources.scratch import holds_dates
 
 PARTITIONS = {
     "books": ["ingestion_date", "language_code"],
@@ -109,6 +110,11 @@ def _read(spark: SparkSession, target: str, entity: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", target).parquet(target)
 
 
+def holds_table(root: str, entity: str) -> bool:
+    """Whether silver rows of ``entity`` have been written under ``root``."""
+    return holds_dates(table_dir(root, entity))
+
+
 def read_stored(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The silver table of ``entity`` with the columns that order versions."""
     df = _read(spark, table_dir(root, entity), entity)

@@ -1,33 +1,43 @@
-"""Incremental silver refresh: rebuild every landing date a micro-batch touches.
-
-Files land under ``<landing>/ingestion_date=<date>/``.  For each micro-batch the
-job collects the (few) dates it carries, re-reads every landed file of those
-dates -- partition pruning limits the read to them -- and overwrites those
-dates in the silver table.  The silver rows of a date therefore always equal a
-batch build over all of that date's files, whatever the batching, restarts,
-late files or repeated batches.  No state store is needed.
+"""Incremental silver refresh: merge what lands into the dates it belongs to.
+
+Silver files keep what orders a record's versions, so a micro-batch is merged with the
+silver rows of the dates it touches; their landed files aren't read again.  The result
+equals a batch build over all of a date's files, whatever the batching, restarts, late
+files or repeated batches.  No state store is needed.
+
+Replacing a date isn't atomic, and its old rows go into the new ones.  Each batch's
+merged rows are therefore written next to the checkpoint first.  A batch that runs again
+after a stop takes them from there instead of from a table that may be half replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from folio.operators.versions import silver_table
-from folio.sources.silver import write_silver
+from folio.operators.versions import merged_versions, silver_versions
+from folio.sources.scratch import is_complete
+from folio.sources.silver import holds_table, read_stored, write_silver
 from folio.sources.tables import RECORD_SCHEMAS
 
+# Merged rows of this many batches stay beside the checkpoint.
+KEPT_BATCHES = 2
+
 
-def refresh_dates(
-    spark: SparkSession, entity: str, landing: str, silver_root: str, dates
-) -> None:
-    """Rebuild and overwrite the silver rows of ``dates`` from all their landed files."""
-    dates = list(dates)
-    if not dates:
-        return
-    raw = (spark.read.schema(RECORD_SCHEMAS[entity]).option("basePath", landing).parquet(landing)
-           .where(F.col("ingestion_date").isin(dates)))
-    write_silver(spark, silver_table(entity, raw), silver_root, entity)
+def merge_batch(entity: str, batch: DataFrame, batch_id: int, silver_root: str, staging: str) -> None:
+    """Merge landed records into the silver table at ``silver_root``, by way of a copy under ``staging``."""
+    spark, path = batch.sparkSession, f"{staging}/{batch_id % KEPT_BATCHES}"
+    merged = silver_versions(entity, batch)
+    staged = spark.read.schema(StructType([*merged.schema, StructField("batch_id", LongType())]))
+    if not (is_complete(path) and staged.parquet(path).select("batch_id").first() == (batch_id,)):
+        if holds_table(silver_root, entity):
+            dates = batch.select("ingestion_date").distinct()
+            # The few dates of a batch prune the table's partitions.
+            stored = read_stored(spark, silver_root, entity).join(F.broadcast(dates), "ingestion_date", "left_semi")
+            merged = merged_versions(entity, stored, merged)
+        merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
+    write_silver(spark, staged.parquet(path).drop("batch_id"), silver_root, entity)
 
 
 def start(
@@ -46,8 +56,8 @@ def start(
     stream = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
-        refresh_dates(batch.sparkSession, entity, landing, silver_root, dates)
+        if not batch.isEmpty():
+            merge_batch(entity, batch, batch_id, silver_root, f"{checkpoint}/merged")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from tests.conftest import normalise
 
+import pytest
 from pyspark.sql import functions as F
 
 from folio.operators import quality
 from folio.operators.versions import current_table, silver_table
 from folio.functions.parsing import utc_date
-from folio.sources.silver import read_silver
+from folio.sources.silver import read_silver, read_stored, write_silver
 from folio.sources.tables import read_records
 from folio.streaming import incremental_silver, ingestion_health, reviews_per_day
 
@@ -35,12 +36,31 @@ def test_incremental_silver_equals_batch(spark, sf001, tmp_path):
         if i % 2 == 1:
             incremental_silver.run_available(spark, "reviews", landing, silver_root, ckpt, 3)
     incremental_silver.run_available(spark, "reviews", landing, silver_root, ckpt, 3)
-    # Repeating a batch's refresh changes nothing.
-    incremental_silver.refresh_dates(spark, "reviews", landing, silver_root,
-                                     [r[0] for r in raw.select("ingestion_date").distinct().collect()])
     assert _rows(read_silver(spark, silver_root, "reviews")) == _rows(silver_table("reviews", raw))
 
 
+@pytest.mark.parametrize("entity", ["books", "genres"])
+def test_merging_batches_in_any_order_equals_one_build(spark, sf001, tmp_path, entity):
+    raw = read_records(spark, sf001, entity).where("ingestion_date < '2024-01-08'")
+    root, staging = str(tmp_path / "silver"), str(tmp_path / "merged")
+    parts = [raw.where(F.abs(F.hash("source_file")) % 3 == i) for i in (2, 0, 1)]
+    for i, part in enumerate([*parts, parts[0]]):
+        incremental_silver.merge_batch(entity, part, i, root, staging)
+    assert _rows(read_silver(spark, root, entity)) == _rows(silver_table(entity, raw))
+
+
+def test_a_batch_that_runs_again_survives_a_half_replaced_table(spark, sf001, tmp_path):
+    raw = read_records(spark, sf001, "reviews").where("ingestion_date < '2024-01-04'")
+    root, staging = str(tmp_path / "silver"), str(tmp_path / "merged")
+    early, late = (raw.where(F.abs(F.hash("source_file")) % 2 == i) for i in (0, 1))
+    incremental_silver.merge_batch("reviews", early, 0, root, staging)
+    incremental_silver.merge_batch("reviews", late, 1, root, staging)
+    # As if the run had stopped while it replaced a date: the table lost rows, the batch comes again.
+    write_silver(spark, read_stored(spark, root, "reviews").limit(1), root, "reviews")
+    incremental_silver.merge_batch("reviews", late, 1, root, staging)
+    assert _rows(read_silver(spark, root, "reviews")) == _rows(silver_table("reviews", raw))
+
+
 def test_reviews_per_day_follows_later_versions(spark, sf001, tmp_path):
     raw = read_records(spark, sf001, "reviews").where("ingestion_date < '2024-01-25'")
     landing, sink, ckpt = (str(tmp_path / p) for p in ("landing", "sink", "ckpt"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,19 +134,32 @@ def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 PARTITIONS = {"fact_reviews": ["date_id"], "fact_book_ratings": ["date_id", "genre_id"]}
 
 
+FILE_ROWS = 2_000_000
+
+
+def _spread(df: DataFrame, parts: list[str]) -> DataFrame:
+    """``df`` shuffled so that each value of ``parts`` lies in one partition for every ``FILE_ROWS`` rows."""
+    files = df.groupBy(*parts).agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files"))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts))
+    counted = df.join(files.select("_files", *[F.col(c).alias(f"_{c}") for c in parts]), same)
+    share = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counted.repartition(tasks, *parts, share).select(*df.columns)
+
+
 def write_gold(tables: dict[str, DataFrame], gold_root: str) -> None:
     """Write each table as Parquet under ``gold_root/<name>``, replacing earlier output.
 
-    Partitioned facts are first rebalanced on their partition columns, so each
-    partition value is written by few tasks (few files) while adaptive execution
-    still splits a very large date into several tasks.  The tables are
+    Each partition value of a fact goes to one task, or to as many as its rows fill
+    files.  All tasks of the session take part, because the number of folders costs more
+    time than their size.  The tables are
     independent, so their writes are submitted as concurrent Spark jobs; an
     error in any of them is raised after all have finished.
     """
     def write(item):
         name, df = item
         parts = PARTITIONS.get(name)
-        writer_df = df.hint("rebalance", *parts) if parts else df
+        writer_df = _spread(df, parts) if parts else df
         writer = writer_df.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import quality as ops
-from folio.operators.clean import clean_books
+from folio.operators.clean import BOOK_COLUMNS, VERSION_ORDER, clean_books
+from folio.operators.versions import latest_version
 from folio.plans.catalog import (
     CLEAN_BOOKS_SQL,
     CURRENT_AUTHORS_CTE,
@@ -39,7 +40,12 @@ def isbn_audit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def null_rates(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
     """Null share of every current-book column, flagged above ``threshold``."""
-    return ops.null_rates(current(spark, root, "books"), threshold)
+    # Version selection moves one flag for each column, not its values.
+    cleaned = clean_books(read_records(use_utc(spark), root, "books")).where(F.col("book_id").isNotNull())
+    flags = cleaned.select("book_id", *[F.col(c).isNull().alias(f"no_{c}") for c in BOOK_COLUMNS if c != "book_id"], *VERSION_ORDER)
+    current_flags = latest_version(flags, ["book_id"], ["book_id", *[f"no_{c}" for c in BOOK_COLUMNS if c != "book_id"]])
+    return ops.null_rates(current_flags.select(
+        "book_id", *[F.when(~F.col(f"no_{c}"), True).alias(c) for c in BOOK_COLUMNS if c != "book_id"]), threshold)
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:

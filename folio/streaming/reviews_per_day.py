@@ -47,11 +47,10 @@ def _winner_changes_fn():
             best = (ts, landed, file, pos, day if has_day else None)
         old = best
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                day = None if pd.isna(row.day) else int(row.day)
-                cand = (int(row.ts), int(row.landed), row.file, int(row.pos), day)
-                if best is None or cand[:4] > best[:4]:
-                    best = cand
+            row = pdf.sort_values(["ts", "landed", "file", "pos"]).iloc[-1]
+            newest = (int(row.ts), int(row.landed), row.file, int(row.pos), None if pd.isna(row.day) else int(row.day))
+            if best is None or newest[:4] > best[:4]:
+                best = newest
         if best is None or (old is not None and best[:4] == old[:4]):
             return
         state.update((best[0], best[1], best[2], best[3], best[4] or 0, best[4] is not None))

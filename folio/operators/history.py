@@ -66,6 +66,25 @@ def reader_sessions(reviews: DataFrame, gap: dt.timedelta = dt.timedelta(days=30
         F.try_divide(F.sum("_stars"), F.sum("_rated")).alias("avg_rating")).drop("_session")
 
 
+def reader_retention(reviews: DataFrame) -> DataFrame:
+    """Per month of first review, the readers who still reviewed each number of months later.
+
+    Returns ``cohort_month, months_since, cohort_size, readers, share``; months in which
+    none of a cohort's readers wrote have no row.
+    """
+    month = F.trunc(utc_date("created_at"), "month")
+    # A reader has at most one entry for each month, whatever the number of reviews.
+    active = (reviews.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .groupBy("user_id").agg(F.collect_set(month).alias("_months")))
+    first = F.array_min("_months")
+    each = active.select(first.alias("cohort_month"), F.explode(F.transform("_months", lambda m: (
+        (F.year(m) - F.year(first)) * 12 + F.month(m) - F.month(first)).cast("int"))).alias("months_since"))
+    counts = each.groupBy("cohort_month", "months_since").agg(F.count("*").alias("readers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("readers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "readers", (F.col("readers") / F.col("cohort_size")).alias("share"))
+
+
 def trending_books(reviews: DataFrame, k: int = 10) -> DataFrame:
     """For every month the ``k`` books whose reviews grew most over the calendar month before.
 

@@ -23,6 +23,11 @@ def reader_activity_sessions(spark: SparkSession, root: str, gap: dt.timedelta =
     return ops.reader_sessions(current(spark, root, "reviews", ["user_id", "created_at", "rating"]), gap)
 
 
+def reader_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many readers keep reviewing: per month of first review, the share of readers active in each later month."""
+    return ops.reader_retention(current(spark, root, "reviews", ["user_id", "created_at"]))
+
+
 def trending_books(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For every month the ``k`` books whose number of reviews grew most over the month before."""
     top = ops.trending_books(current(spark, root, "reviews", ["book_id", "created_at"]), k)
@@ -67,3 +72,12 @@ changes AS (SELECT * FROM states
 SELECT book_id, ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER b AS valid_to,
   lead(ingestion_timestamp) OVER b IS NULL AS is_current, title, isbn, publication_year, num_pages, language_code, description
 FROM changes WINDOW b AS (PARTITION BY book_id ORDER BY ingestion_timestamp)"""
+
+READER_RETENTION_SQL = f"""WITH {CURRENT_REVIEWS_CTE},
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month
+  FROM current_reviews WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+placed AS (SELECT user_id, month, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM active),
+sizes AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM placed GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+  count(*) AS readers, count(*) / any_value(cohort_size) AS share
+FROM placed JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""

@@ -1,7 +1,8 @@
 """Cosine similarity search over book embeddings.
 
-``similar_books`` is exact: blocks of probes meet blocks of books, each pair of blocks
-is scored with a matrix product, and only the ``k`` best of a block go on to the merge.
+``similar_books`` is exact.  Up to ``SENT_PROBES`` probes are sent to where the books lie, so
+the books aren't shuffled.  Beyond that, blocks of probes meet blocks of books.  Either way
+a matrix product scores a block, and only its ``k`` best go on to the merge.
 
 ``book_neighbours`` is approximate, for every book at once.  Exact all-pairs
 search is quadratic, so candidates come from random-hyperplane locality
@@ -23,6 +24,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from folio.sources.scratch import written
 
+SENT_PROBES = 8192
 PROBE_BLOCK = 1024
 BOOK_BLOCK = 8192
 SLICE = 64
@@ -82,9 +84,18 @@ def _blocks(df: DataFrame, id_col: str, size: int) -> tuple[Column, int]:
     return F.pmod(F.xxhash64(id_col, "u"), F.lit(n)), n
 
 
-def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
-    """For every probe, its ``k`` most similar books by cosine: ``probe_id, rank, book_id, similarity``."""
-    p, books = unit_vectors(probes, "probe_id"), unit_vectors(vectors, "book_id")
+def _score_block(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best books of ``held`` for every probe of ``asked``."""
+    if asked.empty or held.empty:
+        return pd.DataFrame({"probe_id": [], "book_id": [], "similarity": []})
+    held = held.sort_values("book_id", kind="stable")
+    rows, cols, similarity = best_pairs(np.stack(asked["u"].to_numpy()), np.stack(held["u"].to_numpy()), k)
+    return pd.DataFrame({"probe_id": asked["probe_id"].to_numpy()[rows],
+                         "book_id": held["book_id"].to_numpy()[cols], "similarity": similarity})
+
+
+def _scored_in_blocks(p: DataFrame, books: DataFrame, k: int, schema: StructType) -> DataFrame:
+    """The best books of every two blocks of probes and books, shuffled to meet."""
     probe_block, probe_blocks = _blocks(p, "probe_id", PROBE_BLOCK)
     book_block, book_blocks = _blocks(books, "book_id", BOOK_BLOCK)
 
@@ -92,17 +103,24 @@ def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return pd.DataFrame({"probe_id": [], "book_id": [], "similarity": []})
-        held = held.sort_values("book_id", kind="stable")
-        rows, cols, similarity = best_pairs(np.stack(asked["u"].to_numpy()), np.stack(held["u"].to_numpy()), k)
-        return pd.DataFrame({"probe_id": asked["probe_id"].to_numpy()[rows],
-                             "book_id": held["book_id"].to_numpy()[cols], "similarity": similarity})
+        return _score_block(asked, held, k)
 
     left = p.select("probe_id", "u", probe_block.alias("pb"), every(book_blocks).alias("bb"))
     right = books.select("book_id", "u", book_block.alias("bb"), every(probe_blocks).alias("pb"))
-    scored = left.groupBy("pb", "bb").cogroup(right.groupBy("pb", "bb")).applyInPandas(score, StructType([
-        p.schema["probe_id"], books.schema["book_id"], StructField("similarity", DoubleType())]))
+    return left.groupBy("pb", "bb").cogroup(right.groupBy("pb", "bb")).applyInPandas(score, schema)
+
+
+def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10, sent_probes: int = SENT_PROBES) -> DataFrame:
+    """For every probe, its ``k`` most similar books by cosine: ``probe_id, rank, book_id, similarity``."""
+    p, books = unit_vectors(probes, "probe_id"), unit_vectors(vectors, "book_id")
+    schema = StructType([p.schema["probe_id"], books.schema["book_id"], StructField("similarity", DoubleType())])
+    sent = p.limit(sent_probes + 1).toPandas()
+
+    def score(batches):
+        for held in batches:
+            yield _score_block(sent, held, k)
+
+    scored = books.mapInPandas(score, schema) if len(sent) <= sent_probes else _scored_in_blocks(p, books, k, schema)
     w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("book_id").asc())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("probe_id", F.col("rank").cast("int"), "book_id", "similarity")

@@ -143,10 +143,12 @@ def test_searches_in_many_blocks_lose_no_neighbour(spark, monkeypatch):
     sims = u @ u.T
 
     probes = spark.createDataFrame(books[::30], "probe_id string, embedding array<double>")
-    found = similarity.similar_books(probes, df, k=4).collect()
-    ranked = {(r.probe_id, r.rank): r.book_id for r in found}
-    assert ranked == {(f"b{i:03d}", rank): f"b{j:03d}" for i in range(0, 600, 30)
-                      for rank, j in enumerate(np.argsort(-sims[i], kind="stable")[:4], 1)}
+    # Few probes go to the books, more than that meet them in blocks.
+    for sent in (20, 19):
+        found = similarity.similar_books(probes, df, k=4, sent_probes=sent).collect()
+        ranked = {(r.probe_id, r.rank): r.book_id for r in found}
+        assert ranked == {(f"b{i:03d}", rank): f"b{j:03d}" for i in range(0, 600, 30)
+                          for rank, j in enumerate(np.argsort(-sims[i], kind="stable")[:4], 1)}
 
     np.fill_diagonal(sims, -np.inf)
     true = {(f"b{i:03d}", f"b{j:03d}") for i in range(600) for j in np.argsort(-sims[i])[:5]}

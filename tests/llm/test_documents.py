@@ -91,6 +91,27 @@ def test_a_text_joins_through_a_member_that_is_no_hub(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {r[0]: r[0] // 10 * 10 for r in rows}
 
 
+def test_classes_match_a_comparison_of_all_pairs(spark):
+    r, rows = random.Random(21), []
+    for family in range(25):
+        base = prose(1000 + family, r.randint(30, 200)).split()
+        for _ in range(8):
+            ws = list(base)
+            for _ in range(r.randint(0, max(1, len(ws) // 25))):
+                at = r.randrange(len(ws))
+                ws[at:at + r.randint(0, 2)] = [r.choice("xyz") * r.randint(1, 9)]
+            rows.append((len(rows), " ".join(ws), "s", "x"))
+    sets = [{tuple(ws[i:i + 5]) for i in range(len(ws) - 4)} for ws in (row[1].split() for row in rows)]
+    class_of = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and class_of[i] != class_of[j]:
+                old, new = max(class_of[i], class_of[j]), min(class_of[i], class_of[j])
+                class_of = [new if c == old else c for c in class_of]
+    got = {x["doc_id"]: x["class_id"] for x in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(set(class_of)) < 150 and sum(got[i] == class_of[i] for i in got) >= 0.98 * len(rows)
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 40 + i % 50), f"s{i % 4}" if i % 5 else None, "x") for i in range(400)] + [(900, None, "s1", "x")], SCHEMA)
     weights = mixing.cycled_weights(docs)

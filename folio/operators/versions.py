@@ -98,8 +98,11 @@ def silver_table(entity: str, raw: DataFrame, processed_at: Column | None = None
 def current_from_silver(entity: str, stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version of every non-null id over all dates of a silver table read with :func:`stored_columns`."""
     key = KEY_OF[entity]
+    stored = stored.where(F.col(key).isNotNull())
+    if entity == "genres":
+        return stored.groupBy(key).agg(F.min("name").alias("name"))
     wanted = list(COLUMNS_OF[entity]) if columns is None else [key] + [c for c in columns if c != key]
-    return latest_version(stored.where(F.col(key).isNotNull()), [key], wanted)
+    return latest_version(stored, [key], wanted)
 
 
 def current_table(

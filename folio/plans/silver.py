@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.clean import KEY_OF
-from folio.operators.versions import silver_versions
+from folio.operators.versions import current_from_silver, silver_versions
 from folio.plans.catalog import (
     SILVER_AUTHORS_SQL,
     SILVER_BOOKS_SQL,
@@ -21,7 +21,7 @@ from folio.sources import evolving
 from folio.sources.bronze import read_landed
 from folio.sources.responses import batch_date, response_records
 from folio.sources.scratch import fresh_dir
-from folio.sources.silver import read_silver, write_silver
+from folio.sources.silver import read_silver, read_stored, write_silver
 from folio.sources.tables import ENTITIES, RECORD_TABLES, read_records, read_table
 
 RUN_ORDER = ENTITIES
@@ -53,6 +53,13 @@ def silver_from_bronze(spark: SparkSession, bronze_root: str, entity: str, silve
     return read_silver(spark, silver_root, entity)
 
 
+def register_views(spark: SparkSession, silver_root: str) -> None:
+    """Make the current rows of the written silver tables available to SQL as ``silver_books`` and so on."""
+    use_utc(spark)
+    for entity in ENTITIES:
+        current_from_silver(entity, read_stored(spark, silver_root, entity)).createOrReplaceTempView(f"silver_{entity}")
+
+
 def silver_books(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
     """Silver books for every landing date, written partitioned by date and language."""
     return build_silver(spark, root, "books", silver_root or fresh_dir(spark, "silver"))
@@ -161,7 +168,7 @@ FROM {RECORD_TABLES[e]} GROUP BY ingestion_date"""
 # catalog module; the imports above make it available beside these jobs too.
 __all__ = [
     "BRONZE_TO_SILVER_RUN_SQL", "SILVER_AUTHORS_SQL", "SILVER_BOOKS_SQL", "SILVER_GENRES_SQL",
-    "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "evolved_silver_books",
+    "SILVER_REVIEWS_SQL", "bronze_to_silver_run", "build_silver", "evolved_silver_books", "register_views",
     "responses_to_silver", "silver_authors",
     "silver_books", "silver_from_bronze", "silver_genres", "silver_reviews",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from folio.operators.versions import silver_table
 from folio.plans import silver
+from folio.plans.catalog import current
 from folio.sources.silver import read_silver, write_silver
 from folio.sources.tables import read_records
 
@@ -60,6 +61,9 @@ def test_full_run_counts_and_rerun_is_identical(spark, sf001, tmp_path):
     assert _rows(silver.bronze_to_silver_run(spark, sf001, root)) == report
     for e, rows in tables.items():
         assert _rows(read_silver(spark, root, e)) == rows
+    silver.register_views(spark, root)
+    for e in tables:
+        assert _rows(spark.sql(f"select * from silver_{e}")) == _rows(current(spark, sf001, e))
 
 
 def test_empty_and_missing_languages_survive_a_rewrite(spark, tmp_path):

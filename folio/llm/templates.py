@@ -27,6 +27,7 @@ from folio.sources.scratch import written
 LEADING_TOKENS = 2
 MIN_TOKENS = 3
 MIN_FIXED = 3
+BITMAP_WORDS = 1 << 16
 MIN_DOCUMENTS = 10
 LONG_TOKENS = 10
 
@@ -75,14 +76,26 @@ def _leaf_templates(lines: DataFrame) -> DataFrame:
             .where((F.col("_n_fixed") >= MIN_FIXED) & (2 * F.col("_n_fixed") >= F.size("_fixed"))))
 
 
+def _in_bitmap(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``lines`` whose ``_leaf`` may be one of ``leaves``, by a bitmap of at most ``BITMAP_WORDS`` words."""
+    def placed(leaf: str) -> tuple[Column, Column]:
+        return F.pmod(leaf, F.lit(BITMAP_WORDS)), F.expr(f"shiftleft(1L, cast(shiftrightunsigned({leaf}, 58) as int))")
+
+    word, bit = placed("_leaf")
+    bitmap = leaves.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return lines.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def _with_fields(documents: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
     """``_id, _digest, _line`` of lines whose leaf has a recurring template, but for the first document of each.
 
     ``documents`` has ``_id, _digest, _tokens``; ``leaves`` has ``_id`` and every ``_leaf`` of a document once.
     """
     reached = leaves.groupBy("_leaf").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_documents).select("_leaf")
-    lines = (documents.select("_id", "_digest", F.posexplode("_tokens").alias("_line", "t")).withColumn("_leaf", F.expr(_LEAF))
-             .join(reached, "_leaf").select("_id", "_digest", "_line", "_leaf", F.transform("t", lambda token: F.when(token != MASK, F.xxhash64(token))).alias("_hashes")))
+    reached = written(reached, "reached-leaves")
+    lines = documents.select("_id", "_digest", F.posexplode("_tokens").alias("_line", "t")).withColumn("_leaf", F.expr(_LEAF))
+    # Most lines lie at rare leaves and stay out of the shuffle.
+    lines = (_in_bitmap(lines, reached).join(reached, "_leaf").select("_id", "_digest", "_line", "_leaf", F.transform("t", lambda token: F.when(token != MASK, F.xxhash64(token))).alias("_hashes")))
     lines = written(lines, "lines-of-leaves")
     kept = F.size(F.filter(F.zip_with("_fixed", "_hashes", lambda a, b: a == b), lambda same: same))
     fitting = lines.join(_leaf_templates(lines), "_leaf").where(5 * kept >= 4 * F.col("_n_fixed")).select("_id", "_digest", "_line", "_leaf")

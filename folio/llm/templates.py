@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import SPACE_CHARS, words
+from folio.llm.words import SPACE_CHARS
 from folio.sources.scratch import written
 
 LEADING_TOKENS = 2
@@ -60,7 +60,10 @@ def _lines(text: str) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    return words(F.when(line.rlike("[0-9]"), F.regexp_replace(line, DIGIT_TOKEN, MASK)).otherwise(line))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, DIGIT_TOKEN, MASK)).otherwise(line)
+    # Cutting at single spaces is much faster than cutting at a pattern.
+    spaced = F.when(masked.rlike(r"[\t\x0B\f\r]"), F.regexp_replace(masked, r"[\t\x0B\f\r]", " ")).otherwise(masked)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _leaf_templates(lines: DataFrame) -> DataFrame:

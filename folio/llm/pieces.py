@@ -17,13 +17,13 @@ class PieceEncoder:
     """Ids of strings by way of a table of the strings met so far.
 
     ``encode`` turns a list of distinct strings into their ids laid end to end and the
-    number of ids of each.  The table starts afresh once it takes about ``MAX_KEPT_BYTES``,
+    number of ids of each.  The table starts afresh once it takes about ``kept_bytes``,
     and strings above ``LONGEST_KEPT`` characters, which seldom return, don't stay in it.
     So memory stays bounded on any corpus.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept_bytes: int = MAX_KEPT_BYTES):
+        self._encode, self._kept_bytes = encode, kept_bytes
         self._reset()
 
     def _reset(self) -> None:
@@ -34,7 +34,7 @@ class PieceEncoder:
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``pieces`` end to end, and the number of ids of each piece."""
         new = list(set(pieces).difference(self._place))
-        if new and ENTRY_BYTES * (len(new) + len(self._place)) > MAX_KEPT_BYTES and self._place:
+        if new and ENTRY_BYTES * (len(new) + len(self._place)) > self._kept_bytes and self._place:
             self._reset()
             new = list(set(pieces))
         if new:

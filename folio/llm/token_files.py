@@ -31,6 +31,9 @@ from folio.sources.scratch import fresh_dir
 SHARD = "shard int, n_docs bigint, n_tokens bigint, width int, path string"
 NO_ID = np.iinfo(np.int64).min
 
+# For each of a task's two tables of encoded strings.
+KEPT_BYTES = 1 << 27
+
 # Punctuation that ends a word; it holds no character that ends a special token.  Capitals
 # beyond ASCII don't count as a word's end, as one of them gets a mark of its own in lower case.
 TAIL = r"([\p{Ll}\p{Lt}\p{Lm}\p{Lo}\pNA-Z])([.,;:!?$*&#%]+)$"
@@ -48,7 +51,7 @@ def _tokenizer(path: str) -> tuple[PieceEncoder, int]:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
-    pieces = PieceEncoder(encode)
+    pieces = PieceEncoder(encode, KEPT_BYTES)
 
     def encode_cut(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Without the punctuation that ends them, most words have been met before.
@@ -56,7 +59,7 @@ def _tokenizer(path: str) -> tuple[PieceEncoder, int]:
         ids, counts = pieces(strings(parts.flatten()))
         return ids, totals(counts, pc.list_value_length(parts).to_numpy())
 
-    return PieceEncoder(encode_cut), tokenizer.get_vocab_size()
+    return PieceEncoder(encode_cut, KEPT_BYTES), tokenizer.get_vocab_size()
 
 
 def _encode(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,8 +4,9 @@ A list entry is a canonical URL without scheme, such as ``example.org/news/``.
 fits its host and all subdomains where the path starts with the entry's path, and
 the longest fitting entry decides.
 
-Every URL has one candidate key for each shape (host labels, path length) that the
-list holds.  A blocked Bloom filter over the list passes possible hits: a key's four
+The hosts that a URL's host ends in are looked up first.  For each that is listed, the
+URL has one candidate key for every length of the paths listed there.  A blocked Bloom
+filter over the list passes possible hits: a key's four
 bits lie in one block of four 64-bit words, so one probe reads one block.  The filter
 has a fixed number of blocks and is broadcast; it never grows with the list.  An
 exact hash join on the key then removes its false positives.
@@ -47,33 +48,37 @@ def bloom_filter(listed: DataFrame) -> DataFrame:
             .agg(*[F.bit_or(f"_bit{i}").alias(f"word{i}") for i in _WORDS]))
 
 
+def possible_hits(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of ``keys`` whose ``key`` the filter over the ``key`` of ``listed`` lets through."""
+    held = F.col("_block") == F.col("block")
+    for i in _WORDS:
+        held = held & (F.col(f"word{i}").bitwiseAND(F.col(f"_bit{i}")) != 0)
+    return _with_bits(keys).join(F.broadcast(bloom_filter(listed)), held, "left_semi").select(*keys.columns)
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (the deciding entry or null) and ``verdict``.
 
-    ``listed`` has ``host``, ``path`` and ``verdict``.  URLs that no entry fits get
+    These replace columns of the same names.  ``listed`` has ``host``, ``path`` and
+    ``verdict``.  URLs that no entry fits get
     ``default``.  Null URLs and those without ``://`` have an empty host and path.
     Of entries equally long, the one later in code point order decides; an entry
     listed with both verdicts blocks.
     """
     entries = listed.select(F.concat("host", "path").alias("key"), "host", "path", "verdict")
-    # Hosts have at most 127 labels and paths are URL-sized, so shapes stay few however long the list.
-    shapes = entries.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct()
-    shapes = sorted(tuple(r) for r in shapes.collect())
-    parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-    wanted = F.array(*[F.struct(F.lit(a).alias("labels"), F.lit(b).alias("length")) for a, b in shapes])
-    if not shapes:
-        return parts.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    keys = parts.select("host", "path", F.explode(wanted).alias("s")).where(
-        (F.size(F.split("host", r"\.")) >= F.col("s.labels")) & (F.length("path") >= F.col("s.length"))
-    ).select("host", "path", F.expr("concat(substring_index(host, '.', -s.labels), substr(path, 1, s.length))").alias("key"))
-    bits = F.broadcast(bloom_filter(entries.select("key")))
-    held = F.col("_block") == F.col("block")
-    for i in _WORDS:
-        held = held & (F.col(f"word{i}").bitwiseAND(F.col(f"_bit{i}")) != 0)
-    possible = _with_bits(keys).join(bits, held, "left_semi").select("host", "path", "key")
-    exact = possible.join(entries.select("key", "verdict").hint("shuffle_hash"), "key")
-    best = (exact.groupBy("host", "path")
+    # Paths are URL-sized, so a host has few lengths however many of its paths are listed.
+    hosts = entries.groupBy(F.col("host").alias("key")).agg(F.collect_set(F.length("path")).alias("lengths"))
+    judged = ("host", "path", "rule", "verdict")
+    parts = pages.select(*[F.col(c) for c in pages.columns if c not in judged or c == url], url_host(F.col(url)).alias("_host"), url_path(F.col(url)).alias("_path"))
+    # Every host that the URL's host equals or is a subdomain of.
+    ends = parts.select("_host", "_path", F.explode(F.expr(
+        "transform(sequence(1, size(split(_host, '[.]'))), n -> substring_index(_host, '.', -n))")).alias("key"))
+    at_host = possible_hits(ends, hosts).join(hosts.hint("shuffle_hash"), "key")
+    keys = at_host.select("_host", "_path", "key", F.explode("lengths").alias("n")).where(F.length("_path") >= F.col("n")).select(
+        "_host", "_path", F.expr("concat(key, substr(_path, 1, n))").alias("key"))
+    exact = possible_hits(keys, entries).join(entries.select("key", "verdict").hint("shuffle_hash"), "key")
+    best = (exact.groupBy("_host", "_path")
             .agg(F.max(F.struct(F.length("key").alias("n"), F.col("key"), F.col("verdict"))).alias("_best")))
-    return parts.join(best, ["host", "path"], "left").select(
-        *[parts[c] for c in parts.columns], F.col("_best.key").alias("rule"),
-        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    return parts.join(best, ["_host", "_path"], "left").select(
+        *[parts[c] for c in parts.columns if c not in ("_host", "_path")], F.col("_host").alias("host"), F.col("_path").alias("path"),
+        F.col("_best.key").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -41,12 +42,26 @@ def test_longest_listed_url_decides(spark):
     listed = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/es/", "block"), ("com", "/de/", "block")], "host string, path string, verdict string")
     cases = {"http://A.b.ORG/es/1?x": ("b.org/es/", "block"), "https://b.org/e": ("org/", "allow"), "http://xcom/de/1": (None, "allow"), "b.org/es/": (None, "allow"),
              "x://com/de/#y": ("com/de/", "block"), "http://org": (None, "allow"), None: (None, "allow"), "": (None, "allow")}
-    pages = spark.createDataFrame([(u, "x") for u in cases] * 2, "url string, rule_note string")
-    got = urls.judge_urls(pages, listed).collect()
+    # The input has columns under the names of the result.
+    pages = spark.createDataFrame([(u, "x", "y", "z") for u in cases] * 2, "url string, rule string, host string, note string")
+    judged = urls.judge_urls(pages, listed)
+    assert judged.columns == ["url", "note", "host", "path", "rule", "verdict"] and judged.limit(0).count() == 0
+    got = judged.collect()
     assert len(got) == 2 * len(cases) and all((r["rule"], r["verdict"]) == cases[r["url"]] for r in got)
     assert {r["verdict"] for r in urls.judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
 
 
+def test_verdicts_match_a_search_through_the_whole_list(spark):
+    r = random.Random(9)
+    names, paths = ["a.org", "b.a.org", "org", "c.com", "x.b.a.org", "com"], ["/", "/a", "/a/b", "/a/b/c", "/é/", ""]
+    listed = list({(r.choice(names), r.choice(paths)): r.choice(["allow", "block"]) for _ in range(20)}.items())
+    cases = {f"http{r.choice(['', 's'])}://{r.choice(['', 'w.', 'W.'])}{r.choice(names)}{r.choice(paths)}{r.choice(['', '/a/b/q', '?x', '#/a'])}" for _ in range(300)}
+    table = spark.createDataFrame([(h, p, v) for (h, p), v in listed], "host string, path string, verdict string")
+    for row in urls.judge_urls(spark.createDataFrame([(u,) for u in cases], "url string"), table).collect():
+        fits = [(len(h + p), h + p, v) for (h, p), v in listed if ("." + row["host"]).endswith("." + h) and row["path"].startswith(p)]
+        assert (row["rule"], row["verdict"]) == (max(fits)[1:] if fits else (None, "allow")), row
+
+
 def test_top_products_are_exact(spark):
     r = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in r.normal(size=8) * r.choice([0.1, 1, 5])]) for i in range(700)]

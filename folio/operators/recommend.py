@@ -11,20 +11,17 @@ Readers and books of a cell meet in blocks of bounded size, however many they ar
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.cells import cells_for, fit_centroids, with_cells
 from folio.operators.similarity import best_pairs, unit_vectors
 from folio.sources.scratch import written
 
 CELL_BOOKS = 256
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 32
-MIN_PROBES = 16
+PROBES = 24
 READER_BLOCK = 2048
 BOOK_BLOCK = 8192
 LIKED = 4
@@ -44,33 +41,6 @@ def reader_profiles(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
             .select("user_id", F.array(*[F.col(f"_{i}") for i in range(size)]).cast("array<double>").alias("embedding")))
 
 
-def fit_centroids(books: DataFrame, cells: int, passes: int = 10) -> np.ndarray:
-    """Centroids of ``cells`` groups of the unit vectors ``u``, from at most ``SAMPLE_PER_CELL`` vectors for each."""
-    rows = books.select("u").distinct().orderBy(F.xxhash64("u")).limit(SAMPLE_PER_CELL * cells).collect()
-    sample = np.array([row["u"] for row in rows])
-    centroids = sample[:cells]
-    for _ in range(passes):
-        nearest = (sample @ centroids.T).argmax(axis=1)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), centroids)
-    return centroids
-
-
-def _with_cells(rows: DataFrame, id_col: str, centroids: np.ndarray, n: int) -> DataFrame:
-    """``rows`` (``id_col, u``) once for each of the ``n`` nearest cells."""
-    def place(batches):
-        for pdf in batches:
-            if len(pdf):
-                near = np.stack(pdf["u"].to_numpy()) @ centroids.T
-                cells = np.argpartition(-near, min(n, near.shape[1]) - 1, axis=1)[:, :n]
-                yield pdf.assign(cells=list(cells.astype(np.int64)))
-
-    placed = rows.select(id_col, "u").mapInPandas(place, f"{id_col} string, u array<double>, cells array<bigint>")
-    return placed.select(id_col, "u", F.explode("cells").alias("cell"))
-
-
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
     """``cell`` and the number of blocks that its rows fill; a row for each cell at most."""
     return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
@@ -97,8 +67,9 @@ def _scorer(k: int):
 
 def _search(profiles: DataFrame, books: DataFrame, reviewed: DataFrame, centroids: np.ndarray, probes: int, k: int) -> DataFrame:
     """Each profile's ``k`` best unread books of its ``probes`` nearest cells: ``user_id, book_id, similarity, rank``."""
-    asked = _with_cells(profiles, "user_id", centroids, probes)
-    blocks = _blocks(asked, READER_BLOCK, "readers").join(_blocks(books, BOOK_BLOCK, "books"), "cell")
+    asked = with_cells(profiles, "user_id", centroids, probes).select("user_id", "u", F.explode("cells").alias("cell"))
+    # A row for each cell, so neither readers nor books are shuffled to meet it.
+    blocks = F.broadcast(_blocks(asked, READER_BLOCK, "readers").join(_blocks(books, BOOK_BLOCK, "books"), "cell"))
 
     def own(id_col: str, n: str):
         return F.pmod(F.xxhash64(id_col), n)
@@ -130,12 +101,11 @@ def recommend_books(reviews: DataFrame, vectors: DataFrame, k: int = 5) -> DataF
     n = units.count()
     if not n:
         return reviews.limit(0).select("user_id", F.lit(0).alias("rank"), "book_id", F.lit(0.0).alias("similarity"))
-    centroids = fit_centroids(units, min(MAX_CELLS, math.ceil(n / CELL_BOOKS)))
-    books = written(_with_cells(units, "book_id", centroids, 1), "book-cells")
+    centroids = fit_centroids(units, cells_for(n, CELL_BOOKS))
+    books = written(with_cells(units, "book_id", centroids, 1).select("book_id", "u", F.col("cells")[0].alias("cell")), "book-cells")
     profiles = written(unit_vectors(reader_profiles(reviews, vectors), "user_id"), "reader-profiles")
     reviewed = written(reviews.where(F.col("user_id").isNotNull()).select("user_id", "book_id").distinct(), "reviewed-books")
-    probes = max(MIN_PROBES, math.isqrt(len(centroids)))
-    found = written(_search(profiles, books, reviewed, centroids, probes, k), "nearest-unread-books")
+    found = written(_search(profiles, books, reviewed, centroids, PROBES, k), "nearest-unread-books")
     full = found.where(F.col("rank") == k).select("user_id")
     short = profiles.join(full, "user_id", "left_anti")
     everywhere = _search(short, books, reviewed, centroids, len(centroids), k)

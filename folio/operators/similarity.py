@@ -5,11 +5,9 @@ the books aren't shuffled.  Beyond that, blocks of probes meet blocks of books.
 a matrix product scores a block, and only its ``k`` best go on to the merge.
 
 ``book_neighbours`` is approximate, for every book at once.  Exact all-pairs
-search is quadratic, so candidates come from random-hyperplane locality
-sensitive hashing: books whose vectors fall on the same side of several random
-hyperplanes share a bucket, in each of several independent tables.  Large
-buckets are split again with further hyperplanes.  What stays large even then is
-compared block by block, so books of one bucket always meet.
+search is quadratic, so the books are divided into cells.  A book looks for its
+neighbours in its own cell, which also holds the books of the surroundings: every
+book is placed in the few cells nearest to it.  Large cells are compared part by part.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from folio.operators.cells import cells_for, fit_centroids, with_cells
 from folio.sources.scratch import written
 
 SENT_PROBES = 8192
@@ -29,8 +28,11 @@ PROBE_BLOCK = 1024
 BOOK_BLOCK = 8192
 SLICE = 64
 
-# Further hyperplanes for buckets above a size: (size, hyperplanes beyond the first ones).
-SPLITS = ((192, 3), (BOOK_BLOCK, 9), (BOOK_BLOCK, 18))
+# Cells above a size are halved so many times to be compared: (books, halvings).
+SPLITS = tuple((BOOK_BLOCK << i, i + 1) for i in range(16))
+
+# Cells in which a book can be found.
+PLACES = 6
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -126,72 +128,35 @@ def similar_books(probes: DataFrame, vectors: DataFrame, k: int = 10, sent_probe
     return top.select("probe_id", F.col("rank").cast("int"), "book_id", "similarity")
 
 
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((tables, bits, dim))
-
-
-def _signatures(planes: np.ndarray, id_col: str):
-    tables, bits, _ = planes.shape
-    weights = (1 << np.arange(bits, dtype=np.int64))
-
-    def sign(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            u = np.stack(pdf["u"].to_numpy())
-            # (rows, tables, bits) side of each hyperplane -> integer code per table
-            sides = np.einsum("rd,tbd->rtb", u, planes) >= 0
-            codes = (sides.astype(np.int64) * weights).sum(axis=2)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "u": pdf["u"], "codes": list(codes)})
-    return sign
-
-
-def _bucket_top_k(k: int):
-    """Per scoring group: each member's ``k`` most similar other books."""
-
-    def top_k(pdf):
-        pdf = pdf.sort_values("book_id", kind="stable")
-        ids, u = pdf["book_id"].to_numpy(), np.stack(pdf["u"].to_numpy())
-        keys = pd.factorize(ids)[0]
-        rows, cols, similarity = best_pairs(u, u, k, keys, keys)
-        return pd.DataFrame({"book_id": ids[rows], "neighbour_id": ids[cols], "similarity": similarity})
-
-    return top_k
-
-
-def _buckets(signed: DataFrame, base_bits: int) -> DataFrame:
-    """Every book once per table with its ``bucket``, split by more hyperplanes while it is large."""
-    keyed = signed.select("book_id", "u", F.posexplode("codes").alias("tbl", "code"))
-    codes = signed.select(F.posexplode("codes").alias("tbl", "code"))
-
-    def prefix(bits: int) -> Column:
-        return F.col("code").bitwiseAND(F.lit((1 << bits) - 1))
-
-    bits, bucketed = base_bits, keyed.select("*", prefix(base_bits).alias("bucket"), F.lit(0).alias("level"))
-    for level, (size, further) in enumerate(SPLITS, 1):
-        large = (codes.groupBy("tbl", prefix(bits).alias("bucket")).count().where(F.col("count") > size)
-                 .select("tbl", "bucket", F.lit(level - 1).alias("level"), F.lit(True).alias("_large")))
-        bits = base_bits + further
-        bucketed = bucketed.join(large, ["tbl", "bucket", "level"], "left").select(
-            "book_id", "u", "tbl", "code",
-            F.when(F.col("_large"), prefix(bits)).otherwise(F.col("bucket")).alias("bucket"),
-            F.when(F.col("_large"), level).otherwise(F.col("level")).alias("level"))
-    return bucketed
-
-
-def _block_pairs(bucketed: DataFrame, codes: DataFrame, bits: int, size: int) -> DataFrame:
-    """Scoring groups ``a, b``: every two blocks of a bucket that stayed large, else the whole bucket."""
-    last = len(SPLITS)
-    large = (codes.groupBy("tbl", F.col("code").bitwiseAND(F.lit((1 << bits) - 1)).alias("bucket")).count()
-             .where(F.col("count") > size)
-             .select("tbl", "bucket", F.lit(last).alias("level"), F.ceil(F.col("count") / size).alias("_n")))
-    n = F.coalesce("_n", F.lit(1).cast("long"))
-    placed = bucketed.join(large, ["tbl", "bucket", "level"], "left").select(
-        "book_id", "u", "tbl", "bucket", "level", F.pmod(F.xxhash64("book_id"), n).alias("_own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("_other"))
-    return placed.select("book_id", "u", "tbl", "bucket", "level",
-                         F.least("_own", "_other").alias("a"), F.greatest("_own", "_other").alias("b"))
+def _neighbour_scorer(k: int):
+    def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        """The ``k`` most similar other books of a part for every book that asks there."""
+        if asked.empty or held.empty:
+            return pd.DataFrame({"book_id": [], "neighbour_id": [], "similarity": []})
+        held = held.sort_values("book_id", kind="stable")
+        ids, others = asked["asking"].to_numpy(), held["book_id"].to_numpy()
+        keys = pd.factorize(np.concatenate([ids, others]))[0]
+        rows, cols, similarity = best_pairs(np.stack(asked["asking_u"].to_numpy()), np.stack(held["u"].to_numpy()), k,
+                                            keys[:len(ids)], keys[len(ids):])
+        return pd.DataFrame({"book_id": ids[rows], "neighbour_id": others[cols], "similarity": similarity})
+
+    return score
+
+
+def _scored_in_cells(placed: DataFrame, k: int) -> DataFrame:
+    """The best neighbours of every book of ``placed`` (``book_id, u, cells``) in each part of its first cell."""
+    held = placed.select("book_id", "u", F.explode("cells").alias("cell"))
+    halvings = F.greatest(F.lit(0), *[F.when(F.col("count") > size, n) for size, n in SPLITS])
+    # A row for each cell, so no books are shuffled to meet it.
+    parts = F.broadcast(held.groupBy("cell").count().select("cell", F.pow(F.lit(2), halvings).cast("bigint").alias("parts")))
+    own = F.pmod(F.xxhash64("book_id"), "parts")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    asked = placed.select("book_id", "u", F.col("cells")[0].alias("cell")).join(parts, "cell").select(
+        "cell", own.alias("a"), every.alias("b"), F.col("book_id").alias("asking"), F.col("u").alias("asking_u"))
+    held = held.join(parts, "cell").select("cell", every.alias("a"), own.alias("b"), "book_id", "u")
+    part = ["cell", "a", "b"]
+    return asked.groupBy(*part).cogroup(held.groupBy(*part)).applyInPandas(
+        _neighbour_scorer(k), "book_id string, neighbour_id string, similarity double")
 
 
 def _first_ids(groups: DataFrame, k: int) -> DataFrame:
@@ -201,42 +166,26 @@ def _first_ids(groups: DataFrame, k: int) -> DataFrame:
             .select("rep", "book_id"))
 
 
-def book_neighbours(
-    vectors: DataFrame, k: int = 5, tables: int | None = None, bucket_target: int = 48, seed: int = 17,
-) -> DataFrame:
+def book_neighbours(vectors: DataFrame, k: int = 5, bucket_target: int = 512, places: int = PLACES) -> DataFrame:
     """Approximate ``k`` nearest other books of every book: ``book_id, rank, neighbour_id, similarity``.
 
-    The number of hyperplanes per table is chosen from the number of books so
-    that buckets hold about ``bucket_target`` books; more hyperplanes make a
-    near pair less likely to share a bucket, so by default the number of
-    independent ``tables`` grows with them (two per hyperplane, at least 12).
-    Buckets above the sizes in ``SPLITS`` are split by further hyperplanes.
+    There are as many cells as it takes for ``bucket_target`` books to be nearest to each, up
+    to a limit; every book can be found in ``places`` cells, however many books there are.
     Identical vectors are searched once, through their smallest id, and each
     book then takes the first ids of its own and its neighbours' groups.
-    Each group yields only every member's ``k`` best candidates, so no pair list is shuffled.
     """
     all_u = unit_vectors(vectors, "book_id")
     # Identical vectors: search once per distinct vector (its smallest id).
-    members = all_u.groupBy("u").agg(F.min("book_id").alias("rep"))
-    groups = all_u.join(members, "u").select("book_id", "rep")
+    members = written(all_u.groupBy("u").agg(F.min("book_id").alias("rep")), "distinct-vectors")
+    groups = written(all_u.join(members, "u").select("book_id", "rep"), "equal-vectors")
     u = members.select(F.col("rep").alias("book_id"), "u")
-    count, dim = u.select(F.count(F.lit(1)), F.max(F.size("u"))).first()
+    count = u.count()
     if not count:
         return u.sparkSession.createDataFrame(
             [], "book_id string, rank int, neighbour_id string, similarity double")
-    base_bits = max(1, math.ceil(math.log2(max(count / bucket_target, 2))))
-    if tables is None:
-        tables = max(12, 2 * base_bits)
-    bits = base_bits + SPLITS[-1][1]
-    planes = _hyperplanes(int(dim), tables, bits, seed)
-    # Written, because bucket sizes and buckets both read it.
-    signed = written(u.mapInPandas(_signatures(planes, "book_id"),
-                                   "book_id string, u array<double>, codes array<bigint>"), "vector-codes")
-    codes = signed.select(F.posexplode("codes").alias("tbl", "code"))
-    scoring = _block_pairs(_buckets(signed, base_bits), codes, bits, BOOK_BLOCK)
-    found = scoring.groupBy("tbl", "bucket", "level", "a", "b").applyInPandas(
-        _bucket_top_k(k), "book_id string, neighbour_id string, similarity double")
-    # A pair found in several tables carries the same exact cosine; keep one.
+    centroids = fit_centroids(u, cells_for(count, bucket_target))
+    # Written, because the sizes of cells and their books both read it.
+    found = _scored_in_cells(written(with_cells(u, "book_id", centroids, places), "vector-cells"), k)
     rep_pairs = found.groupBy("book_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     # Expand representatives back to books: a book's candidates are the first
     # ids of its own group (similarity of identical vectors) and the first ids

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from folio.operators import cells, similarity
 
@@ -24,3 +25,16 @@ def test_fitting_never_holds_all_products(spark):
     assert centroids.shape == (400, 4) and np.allclose(np.linalg.norm(centroids, axis=1), 1)
     # The products of all sampled vectors with all centroids would take 41 MB.
     assert most < 20e6
+
+
+def test_neighbours_shuffle_no_more_for_each_of_many_books(spark, monkeypatch):
+    placed, score = [], similarity._scored_in_cells
+
+    def spy(rows, k):
+        placed.append(rows.agg(F.sum(F.size("cells")) / F.count("*")).first()[0])
+        return score(rows, k)
+
+    monkeypatch.setattr(similarity, "_scored_in_cells", spy)
+    for n in (300, 3000):
+        assert similarity.book_neighbours(_vectors(spark, n), k=2, bucket_target=30).count() == 2 * n
+    assert placed == [similarity.PLACES] * 2

@@ -78,12 +78,14 @@ def silver_versions(entity: str, raw: DataFrame, processed_at: Column | None = N
     return stamped.select(*stored_columns(entity))
 
 
-def merged_versions(entity: str, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Silver rows that result when the records behind ``stored`` and ``new`` land together.
+def merged_versions(entity: str, stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Silver rows that result when the records behind the silver rows ``stored`` and those of ``raw`` land together.
 
-    Both hold :func:`stored_columns`.  Every date takes the later of its processing stamps.
+    Both inputs go through one choice of versions, so each row is shuffled once.  Every
+    date takes its latest landing as processing stamp.
     """
-    both = stored.unionByName(new)
+    landed = CLEANERS[entity](raw).withColumn("processing_timestamp", F.col("landed_at"))
+    both = stored.select(*stored_columns(entity)).unionByName(landed.select(*stored_columns(entity)))
     stamps = both.groupBy("ingestion_date").agg(F.max("processing_timestamp").alias("processing_timestamp"))
     columns = [c for c in stored_columns(entity) if c != "processing_timestamp"]
     newest = _newest(entity, both.drop("processing_timestamp"), columns)

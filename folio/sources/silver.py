@@ -18,14 +18,16 @@ replaced can see it empty or partly written.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.versions import silver_columns, stored_columns
-from folio.sources.scratch import holds_dates
+from folio.sources.scratch import held_dates
 
 PARTITIONS = {
     "books": ["ingestion_date", "language_code"],
@@ -70,19 +72,32 @@ def table_dir(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{entity}"
 
 
+def grouped(silver: DataFrame, entity: str) -> DataFrame:
+    """``silver`` with the rows of each folder of the table in as few tasks as they fill."""
+    return silver.hint("rebalance", *PARTITIONS[entity])
+
+
 def write_silver(spark: SparkSession, silver: DataFrame, root: str, entity: str) -> None:
     """Write the silver rows of ``entity``, replacing only the dates they cover."""
+    replace_dates(spark, grouped(silver, entity), root, entity)
+
+
+def replace_dates(spark: SparkSession, silver: DataFrame, root: str, entity: str, dates: Collection[dt.date] | None = None) -> None:
+    """Write :func:`grouped` silver rows over the dates they cover.
+
+    Where the caller knows these ``dates``, no other date's folders are looked at.
+    """
     target, parts, run = table_dir(root, entity), PARTITIONS[entity], uuid.uuid4().hex
     if "language_code" in parts:
         silver = silver.withColumn(EXACT_LANGUAGE, F.col("language_code"))
-    (silver.withColumn(WRITTEN_BY, F.lit(run)).hint("rebalance", *parts).write.mode("overwrite")
+    (silver.withColumn(WRITTEN_BY, F.lit(run)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(target))
     if len(parts) > 1:
-        _clear_stale_partitions(spark, target, entity, run)
+        _clear_stale_partitions(spark, target, entity, run, dates)
 
 
-def _clear_stale_partitions(spark: SparkSession, target: str, entity: str, run: str) -> None:
+def _clear_stale_partitions(spark: SparkSession, target: str, entity: str, run: str, dates: Collection[dt.date] | None) -> None:
     """Empty the sub-partitions of rewritten dates that the write ``run`` didn't fill.
 
     Dynamic overwrite replaces each (date, language) it writes; a language that
@@ -90,34 +105,38 @@ def _clear_stale_partitions(spark: SparkSession, target: str, entity: str, run:
     which write they come from, so only that column is read, and each stale folder is
     overwritten by Spark with an empty file of the table's schema.
     """
-    folders = (_read(spark, target, entity)
-               .select("ingestion_date", WRITTEN_BY, F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("dir"))
+    table = _read(spark, target, entity, dates)
+    folders = (table.select("ingestion_date", WRITTEN_BY, F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("dir"))
                .distinct())
     rewritten = folders.where(F.col(WRITTEN_BY) == run).select("ingestion_date").distinct()
     stale = folders.where(F.col(WRITTEN_BY) != run).join(rewritten, "ingestion_date", "left_semi")
-    empty = _read(spark, target, entity).drop(*PARTITIONS[entity]).limit(0)
+    empty = table.drop(*PARTITIONS[entity]).limit(0)
     for row in stale.select("dir").distinct().collect():
         # File paths come back as URIs; the folder on disk is the decoded path.
         empty.write.mode("overwrite").parquet(unquote(row["dir"]))
 
 
-def _read(spark: SparkSession, target: str, entity: str) -> DataFrame:
+def _read(spark: SparkSession, target: str, entity: str, dates: Collection[dt.date] | None = None) -> DataFrame:
     schema = f"{SCHEMAS[entity]}, {WRITTEN_BY} string"
     if entity != "genres":
         schema += f", {VERSION_FIELDS}"
     if "language_code" in PARTITIONS[entity]:
         schema += f", {EXACT_LANGUAGE} string"
-    return spark.read.schema(schema).option("basePath", target).parquet(target)
+    paths = [target]
+    if dates is not None:
+        paths = [f"{target}/ingestion_date={date}" for date in sorted(held_dates(target) & {str(date) for date in dates})]
+        if not paths:
+            return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", target).parquet(*paths)
 
 
-def holds_table(root: str, entity: str) -> bool:
-    """Whether silver rows of ``entity`` have been written under ``root``."""
-    return holds_dates(table_dir(root, entity))
+def read_stored(spark: SparkSession, root: str, entity: str, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """The silver table of ``entity`` with the columns that order versions.
 
-
-def read_stored(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """The silver table of ``entity`` with the columns that order versions."""
-    df = _read(spark, table_dir(root, entity), entity)
+    With ``dates``, only the folders of these landing dates are listed and read; dates
+    without a folder have no rows.
+    """
+    df = _read(spark, table_dir(root, entity), entity, dates)
     if "language_code" in PARTITIONS[entity]:
         df = df.withColumn("language_code", F.col(EXACT_LANGUAGE))
     return df.select(*stored_columns(entity))

@@ -3,7 +3,8 @@
 Silver files keep what orders a record's versions, so a micro-batch is merged with the
 silver rows of the dates it touches; their landed files aren't read again.  The result
 equals a batch build over all of a date's files, whatever the batching, restarts, late
-files or repeated batches.  No state store is needed.
+files or repeated batches.  No state store is needed, and a batch costs the same however
+many other dates the table has.
 
 Replacing a date isn't atomic, and its old rows go into the new ones.  Each batch's
 merged rows are therefore written next to the checkpoint first.  A batch that runs again
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from folio.operators.versions import merged_versions, silver_versions
+from folio.operators.versions import merged_versions
 from folio.sources.scratch import is_complete
-from folio.sources.silver import holds_table, read_stored, write_silver
+from folio.sources.silver import grouped, read_stored, replace_dates
 from folio.sources.tables import RECORD_SCHEMAS
 
 # Merged rows of this many batches stay beside the checkpoint.
@@ -28,16 +29,16 @@ KEPT_BATCHES = 2
 def merge_batch(entity: str, batch: DataFrame, batch_id: int, silver_root: str, staging: str) -> None:
     """Merge landed records into the silver table at ``silver_root``, by way of a copy under ``staging``."""
     spark, path = batch.sparkSession, f"{staging}/{batch_id % KEPT_BATCHES}"
-    merged = silver_versions(entity, batch)
-    staged = spark.read.schema(StructType([*merged.schema, StructField("batch_id", LongType())]))
+    dates = [date for (date,) in batch.select("ingestion_date").distinct().collect()]
+    if not dates:
+        return
+    stored = read_stored(spark, silver_root, entity, dates)
+    staged = spark.read.schema(StructType([*stored.schema, StructField("batch_id", LongType())]))
     if not (is_complete(path) and staged.parquet(path).select("batch_id").first() == (batch_id,)):
-        if holds_table(silver_root, entity):
-            dates = batch.select("ingestion_date").distinct()
-            # The few dates of a batch prune the table's partitions.
-            stored = read_stored(spark, silver_root, entity).join(F.broadcast(dates), "ingestion_date", "left_semi")
-            merged = merged_versions(entity, stored, merged)
+        merged = grouped(merged_versions(entity, stored, batch), entity)
         merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
-    write_silver(spark, staged.parquet(path).drop("batch_id"), silver_root, entity)
+    # The copy's files keep the rows of a date together, so they need no second shuffle.
+    replace_dates(spark, staged.parquet(path).drop("batch_id"), silver_root, entity, dates)
 
 
 def start(
@@ -56,8 +57,7 @@ def start(
     stream = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_batch(entity, batch, batch_id, silver_root, f"{checkpoint}/merged")
+        merge_batch(entity, batch, batch_id, silver_root, f"{checkpoint}/merged")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -118,3 +118,16 @@ def test_streaming_violations_equal_batch_and_never_double(spark, sf001, tmp_pat
     got = record_violations.written(spark, sink).collect()
     want = batch_violations(response_records(responses)).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_a_batch_reads_only_its_own_dates(spark, sf001, tmp_path):
+    raw = read_records(spark, sf001, "books").where("ingestion_date < '2024-01-03'")
+    root, staging = str(tmp_path / "silver"), str(tmp_path / "merged")
+    first, second = (raw.where(F.col("ingestion_date") == day) for day in ("2024-01-01", "2024-01-02"))
+    incremental_silver.merge_batch("books", first, 0, root, staging)
+    # A file made up for the test, which no reader of the first date can open.
+    broken = next((tmp_path / "silver" / "books" / "ingestion_date=2024-01-01").iterdir()) / "broken.parquet"
+    broken.write_bytes(b"not Parquet")
+    incremental_silver.merge_batch("books", second, 1, root, staging)
+    broken.unlink()
+    assert _rows(read_silver(spark, root, "books")) == _rows(silver_table("books", raw))

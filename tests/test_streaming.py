@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.conftest import normalise
 
 import pytest
 from pyspark.sql import functions as F
 
 from folio.operators import quality
-from folio.operators.versions import current_table, silver_table
+from folio.operators.versions import current_table, merged_versions, silver_table, silver_versions
 from folio.functions.parsing import utc_date
 from folio.sources.silver import read_silver, read_stored, write_silver
 from folio.sources.tables import read_records
@@ -131,3 +133,11 @@ def test_a_batch_reads_only_its_own_dates(spark, sf001, tmp_path):
     incremental_silver.merge_batch("books", second, 1, root, staging)
     broken.unlink()
     assert _rows(read_silver(spark, root, "books")) == _rows(silver_table("books", raw))
+
+
+def test_merging_shuffles_landed_and_stored_rows_once(spark, sf001, tmp_path):
+    raw = read_records(spark, sf001, "reviews").where("ingestion_date < '2024-01-03'")
+    write_silver(spark, silver_versions("reviews", raw), str(tmp_path), "reviews")
+    merged = merged_versions("reviews", read_stored(spark, str(tmp_path), "reviews"), raw)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(ingestion_date#\d+, review_id#", plan)) == 1

@@ -27,6 +27,8 @@ from folio.sources.scratch import written
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
+SLICE_BYTES = 1 << 20
+HELD_HASHES = 1 << 20
 HELD_WINDOWS = 1 << 19
 MARK_BITS = 26
 BITMAP_BITS = 1 << 15
@@ -59,7 +61,7 @@ def _runs(words: Words, langs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]
 def _sliced(batches):
     """Words and languages of the batches' texts (``lang, text``), in slices of bounded size."""
     for batch in batches:
-        for start, stop in by_size(batch.column(1)):
+        for start, stop in by_size(batch.column(1), SLICE_BYTES):
             part = batch.slice(start, stop - start)
             words = split_words(part.column(1), KINDS)
             if len(words.code):
@@ -83,27 +85,42 @@ def _marks(counts: DataFrame, min_count: int) -> np.ndarray:
     return marks
 
 
+def _counted(slices):
+    """Batches ``hash, n`` with the hashes of ``slices`` added up, about ``HELD_HASHES`` at a time."""
+    held = []
+    for hashes in slices:
+        held.append(hashes)
+        if sum(map(len, held)) >= HELD_HASHES:
+            yield _tally(held)
+            held = []
+    if held:
+        yield _tally(held)
+
+
+def _tally(held: list[np.ndarray]) -> pa.RecordBatch:
+    each, n = np.unique(np.concatenate(held), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+
 def frequent_marks(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
     """A bitmap with the hash of every run of one to three words found ``min_count`` times.
 
     Runs of three are counted only where both pairs in them are frequent.
     """
-    def counted(hashes: np.ndarray) -> pa.RecordBatch:
-        each, n = np.unique(hashes, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), pa.array(n)], ["hash", "n"])
-
     def short(batches):
-        for words, langs in _sliced(batches):
-            yield counted(np.concatenate([hashes[is_run] for hashes, is_run in _runs(words, langs)[:2]]))
+        yield from _counted(np.concatenate([hashes[is_run] for hashes, is_run in _runs(words, langs)[:2]])
+                            for words, langs in _sliced(batches))
 
     marks = _marks(texts.mapInArrow(short, "hash bigint, n bigint"), min_count)
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
+    def frequent_triples(words: Words, langs: np.ndarray) -> np.ndarray:
+        _, (pairs, _), (hashes, is_run) = _runs(words, langs)
+        frequent = _is_marked(shared.value, pairs)
+        return hashes[is_run & frequent & _later(frequent, 1)]
+
     def long(batches):
-        for words, langs in _sliced(batches):
-            _, (pairs, _), (hashes, is_run) = _runs(words, langs)
-            frequent = _is_marked(shared.value, pairs)
-            yield counted(hashes[is_run & frequent & _later(frequent, 1)])
+        yield from _counted(frequent_triples(words, langs) for words, langs in _sliced(batches))
 
     return marks | _marks(texts.mapInArrow(long, "hash bigint, n bigint"), min_count)
 

@@ -5,10 +5,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,21 @@ def test_phrases_match_brute_force(spark, rows):
     assert collocations.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_counting_takes_little_memory_at_a_time():
+    r = random.Random(5)
+    texts = [" ".join(f"w{r.randrange(5000)}" for _ in range(500)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    marks = np.full((1 << collocations.MARK_BITS) // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        n = sum(pc.sum(collocations._windows(words, langs, marks).column("n")).as_py() for words, langs in collocations._sliced([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 1500 * 500
+    assert peak < 60e6
+
+
 def features(text):
     ws = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered(text))
     return len(ws), [zlib.crc32(" ".join(ws[i:i + n]).encode()) % 10_000 for n in (1, 2, 3) for i in range(len(ws) - n + 1)]
